@@ -12,6 +12,8 @@ becomes a semi join of detail responses against the listed match ids.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -159,10 +161,10 @@ def _int_text(c: Column) -> Column:
     return c.cast("bigint").cast("string")
 
 
-def feed_fixture_rows(items: DataFrame) -> DataFrame:
+def feed_fixture_rows(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Match items as fixtures table rows (ids and goals as decimal text)."""
     f, t, g = F.col("item.fixture"), F.col("item.teams"), F.col("item.goals")
-    return items.select(
+    return items.select(*keep,
         _int_text(f["id"]).alias("fixture_id"),
         read_kickoff(f["date"]).alias("fixture_date"),
         _int_text(f["venue"]["id"]).alias("fixture_venue_id"),
@@ -173,17 +175,18 @@ def feed_fixture_rows(items: DataFrame) -> DataFrame:
         _int_text(t["away"]["id"]).alias("away_team_id"), t["away"]["name"].alias("away_team_name"))
 
 
-def feed_statistics_rows(items: DataFrame, limit: int | None = 8) -> DataFrame:
+def feed_statistics_rows(items: DataFrame, limit: int | None = 8,
+                         keep: Sequence[str] = ()) -> DataFrame:
     entries = F.col("item.statistics")
     if limit is not None:
         entries = F.slice(entries, 1, limit)
     kept = F.filter(entries, lambda e: e["type"].isNotNull())
-    return items.select("fixture", F.col("item.team.name").alias("team_name"),
+    return items.select("fixture", F.col("item.team.name").alias("team_name"), *keep,
                         F.inline(F.transform(kept, lambda e: F.struct(
                             e["type"].alias("stat_type"), e["value"].alias("stat_value")))))
 
 
-def feed_lineup_rows(items: DataFrame) -> DataFrame:
+def feed_lineup_rows(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     i = F.col("item")
 
     def tag(players: Column, role: str) -> Column:
@@ -197,12 +200,13 @@ def feed_lineup_rows(items: DataFrame) -> DataFrame:
         i["team"]["logo"].alias("team_logo"),
         i["coach"]["id"].try_cast("int").alias("coach_id"), i["coach"]["name"].alias("coach_name"),
         i["coach"]["photo"].alias("coach_photo"),
+        *keep,
         F.explode(F.concat(tag(i["startXI"], "starter"), tag(i["substitutes"], "substitute"))).alias("e"))
     p = F.col("e.p")
     return x.select("match_id", "formation", p["id"].try_cast("int").alias("player_id"),
                     p["name"].alias("player_name"), p["number"].try_cast("int").alias("player_number"),
                     p["pos"].alias("player_position"), F.col("e.role").alias("role"),
-                    "team_id", "team_name", "team_logo", "coach_id", "coach_name", "coach_photo")
+                    "team_id", "team_name", "team_logo", "coach_id", "coach_name", "coach_photo", *keep)
 
 
 def feeds_to_tables(spark: SparkSession, data_dir: str, snapshot: str | None = None,
