@@ -301,19 +301,36 @@ def missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
              .where(F.col("missing_statistics") | F.col("missing_lineups")))
 
 
-# --------------------------------------------------------------------------- generic reshaping on a feed
-
-def expand_struct_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistic feed with its ``parameters`` struct expanded into columns."""
-    from matchflow.operators.nested import expand_struct
-    return expand_struct(_feed(spark, data_dir, "statistic_feed"), "parameters")
-
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the landed feeds (views of the same names), used by the tests.
+
+RESPONSE_REJECTS_SQL = """
+WITH r AS (
+  SELECT 'fixture' AS feed, request_id, snapshot, landed_at, status,
+         parameters IS NULL AS no_parameters, response IS NULL AS no_response FROM fixture_feed
+  UNION ALL
+  SELECT 'statistic', request_id, snapshot, landed_at, status,
+         parameters IS NULL, response IS NULL FROM statistic_feed
+  UNION ALL
+  SELECT 'lineup', request_id, snapshot, landed_at, status,
+         parameters IS NULL, response IS NULL FROM lineup_feed)
+SELECT feed, request_id, snapshot, timezone('UTC', landed_at) AS landed_at, status,
+       CASE WHEN coalesce(status, 200) <> 200 THEN 'status'
+            WHEN no_parameters THEN 'no_parameters' ELSE 'no_response' END AS reason
+FROM r
+WHERE coalesce(status, 200) <> 200 OR no_parameters OR no_response
+"""
 
-def explode_keep_empty_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistic feed with one row per response item (one null row for empty lists)."""
-    from matchflow.operators.nested import explode_keep_empty
-    return explode_keep_empty(_feed(spark, data_dir, "statistic_feed"), "response")
+DETAIL_FETCH_LIST_SQL = """
+WITH ids AS (
+  SELECT DISTINCT i.item.fixture.id AS fixture_id
+  FROM (SELECT unnest(response) AS item FROM fixture_feed
+        WHERE snapshot = (SELECT max(snapshot) FROM fixture_feed)
+          AND coalesce(status, 200) = 200 AND parameters IS NOT NULL AND response IS NOT NULL) i
+  WHERE i.item.fixture.id IS NOT NULL)
+SELECT fixture_id, CAST(row_number() OVER (ORDER BY fixture_id) AS INTEGER) AS position FROM ids
+"""
 
 
 __all__ = ["response_rejects", "detail_fetch_list", "stage_feeds", "feeds_to_tables",
-           "feed_monitoring", "missing_details", "expand_struct_query", "explode_keep_empty_query"]
+           "feed_monitoring", "missing_details"]
