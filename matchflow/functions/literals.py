@@ -43,15 +43,20 @@ _KEYWORDS = (("None", "null"), ("True", "true"), ("False", "false"))
 
 def _rewrite_string(tok: Column) -> Column:
     body = F.substring(tok, F.lit(2), F.length(tok) - 2)
+    fixed = body
     for pattern, repl in _STRING_REWRITES:
-        body = F.regexp_replace(body, pattern, repl)
-    return F.concat(F.lit('"'), body, F.lit('"'))
+        fixed = F.regexp_replace(fixed, pattern, repl)
+    # Most strings hold neither a backslash nor a double quote: skip the rewrites.
+    needs = body.contains("\\") | body.contains('"')
+    return F.concat(F.lit('"'), F.when(needs, fixed).otherwise(body), F.lit('"'))
 
 
 def _rewrite_bare(tok: Column) -> Column:
+    fixed = tok
     for word, json_word in _KEYWORDS:
-        tok = F.regexp_replace(tok, rf"\b{word}\b", json_word)
-    return tok
+        fixed = F.regexp_replace(fixed, rf"\b{word}\b", json_word)
+    needs = tok.contains("None") | tok.contains("True") | tok.contains("False")
+    return F.when(needs, fixed).otherwise(tok)
 
 
 def _rewrite_token(tok: Column) -> Column:

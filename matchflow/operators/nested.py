@@ -164,19 +164,25 @@ def decode_nested_columns(df: DataFrame, columns: Sequence[str] | None = None,
                  and (columns is None or f.name in columns)]
     if not text_cols:
         return df
-    aggs = []
+    # Parse each cell once in a projection; the aggregate then reads the results.
+    probes = []
     for i, c in enumerate(text_cols):
         col = F.col(quote(c))
-        parsed = F.try_parse_json(F.when(looks_nested(col), literal_to_json(col)))
-        is_obj = F.ltrim(col).startswith("{")
-        is_arr = F.ltrim(col).startswith("[")
+        probes += [F.try_parse_json(F.when(looks_nested(col), literal_to_json(col))).alias(f"p{i}"),
+                   F.ltrim(col).startswith("{").alias(f"isobj{i}"),
+                   F.ltrim(col).startswith("[").alias(f"isarr{i}"),
+                   col.isNotNull().alias(f"nn{i}")]
+    probed = df.select(*probes)
+    aggs = []
+    for i, _ in enumerate(text_cols):
+        parsed, is_obj, is_arr = F.col(f"p{i}"), F.col(f"isobj{i}"), F.col(f"isarr{i}")
         aggs += [F.schema_of_variant_agg(F.when(is_obj, parsed)).alias(f"o{i}"),
                  F.schema_of_variant_agg(F.when(is_arr, parsed)).alias(f"a{i}"),
                  F.count_if(is_obj & parsed.isNotNull()).alias(f"no{i}"),
                  F.count_if(is_arr & parsed.isNotNull()).alias(f"na{i}"),
-                 F.count_if(col.isNotNull() & parsed.isNull()).alias(f"bad{i}")]
+                 F.count_if(F.col(f"nn{i}") & parsed.isNull()).alias(f"bad{i}")]
     # One row of schema strings and counts: metadata, not data.
-    meta = df.select(*aggs).first()
+    meta = probed.select(*aggs).first()
     out = df
     for i, c in enumerate(text_cols):
         n_obj, n_arr = meta[f"no{i}"], meta[f"na{i}"]

@@ -156,7 +156,10 @@ def team_pagerank(spark: SparkSession, data_dir: str, d: float = 0.85, tol: floa
                 .groupBy(F.col("v").alias("team_id")).agg(F.sum(F.col("score") * F.col("p")).alias("flow")))
         new = (teams.join(flow, "team_id", "left")
                .select("team_id", ((1 - d) / n + d * (F.coalesce("flow", F.lit(0.0)) + dangling / n))
-                       .alias("score"))).checkpoint()
+                       .alias("score")))
+        # Each round reads the previous ranks twice, so cut the lineage every
+        # round or the plan would double in size per iteration.
+        new = new.checkpoint()
         delta = (new.join(ranks.withColumnRenamed("score", "old"), "team_id")
                     .select(F.max(F.abs(F.col("score") - F.col("old")))).first()[0])
         ranks = new

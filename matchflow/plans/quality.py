@@ -132,12 +132,13 @@ def _issues(*checks: tuple[str, Column]) -> Column:
                     lambda x: x.isNotNull())
 
 
-def _quarantine(spark: SparkSession, checked: DataFrame, name: str, out_dir: str | None) -> None:
+def _quarantine(spark: SparkSession, checked: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write failing rows to a quarantine table and clean rows to their own
+    table, in one pass over the checked rows; returns the quarantine table."""
     base = (out_dir or run_dir(spark, "quarantine")).rstrip("/")
-    checked.cache()
-    checked.where(F.size("issues") > 0).write.mode("overwrite").parquet(f"{base}/{name}_quarantine")
-    checked.where(F.size("issues") == 0).drop("issues").write.mode("overwrite").parquet(f"{base}/{name}_clean")
-    checked.unpersist()
+    (checked.withColumn("_status", F.when(F.size("issues") > 0, "quarantine").otherwise("clean"))
+     .write.mode("overwrite").partitionBy("_status").parquet(f"{base}/{name}"))
+    return spark.read.parquet(f"{base}/{name}/_status=quarantine")
 
 
 def validate_lineups(staged_lineups: DataFrame) -> DataFrame:
@@ -173,8 +174,7 @@ def lineup_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     Failing lineups go to a quarantine table and clean ones to a separate table.
     """
     checked = validate_lineups(load_table(spark, data_dir, "staged_lineups"))
-    _quarantine(spark, checked, "lineups", out_dir)
-    return checked.where(F.size("issues") > 0)
+    return _quarantine(spark, checked, "lineups", out_dir)
 
 
 def validate_statistics(staged_statistics: DataFrame) -> DataFrame:
@@ -211,8 +211,7 @@ def statistics_validation(spark: SparkSession, data_dir: str, out_dir: str | Non
     Failing rows go to a quarantine table and clean ones to a separate table.
     """
     checked = validate_statistics(load_table(spark, data_dir, "staged_statistics"))
-    _quarantine(spark, checked, "statistics", out_dir)
-    return checked.where(F.size("issues") > 0)
+    return _quarantine(spark, checked, "statistics", out_dir)
 
 
 __all__ = ["data_quality_profile", "name_variants", "team_name_resolution", "orphan_details",
