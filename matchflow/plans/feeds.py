@@ -5,7 +5,7 @@ per league and season, statistics per match and lineups per match. A response
 is valid when its status is 200 (NULL counts as 200) and both parameters and
 response are present; an empty list is valid and adds nothing.
 
-The original extraction fetched details one match at a time; here the detail
+The legacy extraction fetched details one match at a time; here the detail
 responses are already landed, so "fetch details for the listed matches"
 becomes a semi join of detail responses against the listed match ids.
 """
@@ -301,7 +301,7 @@ def missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
              .where(F.col("missing_statistics") | F.col("missing_lineups")))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB SQL
 # DuckDB SQL over the landed feeds (views of the same names), used by the tests.
 
 RESPONSE_REJECTS_SQL = """

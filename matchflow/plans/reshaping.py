@@ -16,7 +16,7 @@ from matchflow.operators.relational import sql_transform
 from matchflow.sources.tables import load_table
 
 # Staged volume per snapshot, written with derived tables over three inputs
-# bound to aliases, in the style of the original SQL jobs.
+# bound to aliases, in the style of the legacy SQL jobs.
 SNAPSHOT_VOLUME_SQL = """
 SELECT f.snapshot, f.matches, f.match_rows,
        coalesce(s.statistics_rows, 0) AS statistics_rows,

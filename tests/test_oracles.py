@@ -1,4 +1,4 @@
-"""Jobs against DuckDB reference SQL over the same tables."""
+"""Jobs against DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
