@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matchflow.llm.words import as_array, word_table
+from matchflow.llm.words import as_array, in_small_parts, word_table
 from matchflow.sources.tables import load_table
 
 #: Words of only these characters are their own canonical form, so that they need no normaliser.
@@ -111,7 +111,7 @@ def encode(text: Column, content: str) -> Column:
     """Token ids (array of int) of a text column; a null or empty text has none."""
 
     def ids(texts: pa.Array) -> pa.Array:
-        return vocabulary(content).encode(texts)
+        return in_small_parts(vocabulary(content).encode, texts)
 
     return F.arrow_udf(ids, "array<int>")(text)
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm.words import WordTable, as_array, hash_words, mix, word_table
+from matchflow.llm.words import WordTable, hash_words, mix, small_batches, word_table
 from matchflow.operators.components import connected_components
 from matchflow.sources.tables import load_table, run_dir
 
@@ -81,7 +81,7 @@ def frequent_shingles(documents: DataFrame, rule: Rule) -> np.ndarray:
     """The most frequent n-grams of all documents in the counted part of the hash range, rarest first."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             h, _ = shingles(word_table(batch["text"], lower=True), rule.words)
             h, n = np.unique(h[h < np.uint64(int(COUNTED_RANGE * 2**64))], return_counts=True)
             yield pa.RecordBatch.from_pydict({"shingle": h.view(np.int64), "n": n.astype(np.int32)})
@@ -99,7 +99,7 @@ def described(documents: DataFrame, rule: Rule, frequent: np.ndarray) -> DataFra
               "prefix array<long>, parity array<long>")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             h, starts = shingles(word_table(batch["text"], lower=True), rule.words)
             rank = np.zeros(len(h), np.int64)
             if len(known):
@@ -153,7 +153,7 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, rule: Rule
     texts = documents.select(F.xxhash64("text").alias("text_key"), "text").join(keys, "text_key", "left_semi")
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             h, starts = shingles(word_table(batch["text"], lower=True), rule.words)
             ids = [xxhash.xxh3_64_intdigest(h[a:b].tobytes()) for a, b in zip(starts[:-1], starts[1:])]
             _, first = np.unique(np.array(ids, np.uint64), return_index=True)  # copies in a batch go once

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm.words import WordTable, as_array, hash_words, mix, sum_by_text, word_table
+from matchflow.llm.words import WordTable, as_array, hash_words, in_small_parts, mix, sum_by_text, word_table
 from matchflow.sources.tables import load_table
 
 #: Labelled documents that the classifier is fitted to, at most: those with the smallest id hashes.
@@ -231,7 +231,7 @@ def judge(documents: DataFrame, model: np.ndarray, text: str = "text", keep_at:
     """
     fields = [*((name, "long") for name in BASE_FIELDS), ("base_failed", "boolean"), ("probability", "double"), ("kept", "boolean")]
 
-    def verdicts(texts: pa.Array) -> pa.Array:
+    def verdicts(texts: pa.Array) -> pa.StructArray:
         table = word_table(texts)
         out = base_counts(texts, table)
         failed = (out["n_words"] < MIN_WORDS) | (100 * out["n_repeat_words"] > MAX_REPEATED_PERCENT * out["n_words"])
@@ -240,7 +240,7 @@ def judge(documents: DataFrame, model: np.ndarray, text: str = "text", keep_at:
         return pa.StructArray.from_arrays([pa.array(v) for v in out.values()], list(out))
 
     kind = "struct<" + ",".join(f"{n}:{'bigint' if t == 'long' else t}" for n, t in fields) + ">"
-    return documents.withColumn("quality", F.arrow_udf(verdicts, kind)(F.col(text)))
+    return documents.withColumn("quality", F.arrow_udf(lambda texts: in_small_parts(verdicts, texts), kind)(F.col(text)))
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

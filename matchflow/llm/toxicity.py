@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.llm.quality import calibrated, fitted, labelled_sample
-from matchflow.llm.words import WordTable, hash_words, mix, word_table
+from matchflow.llm.words import WordTable, hash_words, in_small_parts, mix, word_table
 from matchflow.sources.tables import load_table
 
 #: Labelled documents that the machine is fitted to, at most: those with the smallest id hashes.
@@ -129,7 +129,7 @@ def toxicity(text: Column, model: np.ndarray) -> Column:
     def probability(texts: pa.Array) -> pa.Array:
         return pa.array(1 / (1 + np.exp(-np.clip(log_odds(word_table(texts), model), -30, 30))))
 
-    return F.arrow_udf(probability, "double")(text)
+    return F.arrow_udf(lambda texts: in_small_parts(probability, texts), "double")(text)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

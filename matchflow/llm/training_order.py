@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.llm.bpe import tokenizer_json, vocabulary
+from matchflow.llm.words import small_batches
 from matchflow.sources.tables import load_table, run_dir
 
 LENGTH = 512
@@ -54,7 +55,7 @@ def sequences(documents: DataFrame, content: str, length: int = LENGTH) -> DataF
         vocab = vocabulary(content)
         end = len(vocab.pieces) - 1
         width = np.dtype("<u2" if end < 1 << 16 else "<u4")
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = vocab.encode(batch["text"])
             n = np.diff(ids.offsets.to_numpy()).astype(np.int64)
             parts = n // length + 1  # there is always room for one end mark

@@ -15,9 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-#: Occurrences handled at once where each needs a vector of floats.
-SLICE = 1 << 20
-
 
 @dataclass
 class WordTable:
@@ -78,15 +75,6 @@ def sum_by_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total
 
 
-def text_slices(starts: np.ndarray, size: int = SLICE):
-    """Ranges (first, last) of texts that hold about ``size`` occurrences each, one text at least."""
-    first, n = 0, len(starts) - 1
-    while first < n:
-        last = max(first + 1, int(np.searchsorted(starts, starts[first] + size, side="right")) - 1)
-        yield first, min(last, n)
-        first = last
-
-
 def word_counts(texts) -> np.ndarray:
     """Number of words of each text (null: 0), counted on the bytes without making the words."""
     texts = pc.fill_null(as_array(texts).cast(pa.large_string()), "")
@@ -102,3 +90,27 @@ def word_counts(texts) -> np.ndarray:
     begins[first] = in_word[first]
     total = np.concatenate([[0], np.cumsum(begins)])
     return total[starts[1:]] - total[starts[:-1]]
+
+
+def cuts(texts: pa.Array, size: int = 12 << 20) -> list[tuple[int, int]]:
+    """Consecutive (first, number) ranges of ``texts`` with about ``size`` bytes each, one text at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    out, first, before = [], 0, 0
+    while first < len(ends):
+        last = max(first + 1, int(np.searchsorted(ends, before + size, side="right")))
+        out.append((first, last - first))
+        first, before = last, int(ends[last - 1])
+    return out
+
+
+def small_batches(batches, column: str = "text"):
+    """Record batches cut so that the texts of each fit in memory several times over."""
+    for batch in batches:
+        for first, n in cuts(batch[column]):
+            yield batch.slice(first, n)
+
+
+def in_small_parts(values_of, texts: pa.Array) -> pa.Array:
+    """``values_of`` applied to ``texts`` a bounded part at a time."""
+    parts = [values_of(texts.slice(first, n)) for first, n in cuts(texts)]
+    return pa.concat_arrays(parts) if parts else values_of(texts)
