@@ -2,15 +2,18 @@
 
 A document's set holds the hashes of its distinct runs of ``words`` words. Two
 sets can only be similar (Jaccard) if the first few elements of each, in one
-common order, share one. Hashes give the order, but the most frequent n-grams
-come last, so that passages which many documents share seldom lead to a pair.
+common order, share one. The order starts with the rarest of the n-grams whose
+hashes lie in a fixed part of the range; the others follow by hash. Nearly every
+document's prefix then consists of n-grams that no other document has, and the
+document is done.
 
-1. Documents of equal size and prefix (and equal parity bits, which bound the
+1. Documents of equal size and elements (and equal parity bits, which bound the
    difference of two sets) form one group, which takes part once.
-2. Each prefix element first pairs its groups with one of them only. Links
-   found there give components, and only groups of different components are
-   then paired with each other. A large family of copies so never makes all
-   its pairs, yet no two similar documents end up in different components.
+2. Groups are first paired with a few of the groups that they share prefix
+   elements with. Links found there give components, and only groups of
+   different components are then paired with each other. A large family of
+   copies so never makes all its pairs, yet no two similar documents end up in
+   different components.
 3. The pairs' members are compared by their whole sets.
 """
 
@@ -22,18 +25,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchflow.llm.words import WordTable, hash_words, mix, small_batches, word_table
 from matchflow.operators.components import connected_components
 from matchflow.sources.tables import load_table, run_dir
 
-#: N-grams that the common order puts last: the most frequent ones, so many at most.
-FREQUENT = 1 << 16
-#: Part of the hash range whose n-grams are counted for that; prefixes lie in it.
-COUNTED_RANGE = 0.25
-PARITY_WORDS = 8
+#: N-grams with hashes from 0 to here (a quarter of all) are counted, so that the rare ones come first.
+COUNTED_BELOW = 1 << 62
+PARITY_WORDS = 16
+#: Groups that each group is paired with before components are known.
+FIRST_HUBS = 3
 #: Keys that may be sent to all executors (16 bytes each); more are joined by a shuffle.
 SENT_KEYS = 2_000_000
 
@@ -45,12 +48,8 @@ class Rule:
     words: int = 5
     percent: int = 80
 
-    def overlap(self, sizes):
-        """Common elements that two sets with this sum of sizes need at least."""
-        return -(-self.percent * sizes // (100 + self.percent))
-
     def prefix(self, size):
-        """Elements of a set's prefix: any similar set shares one."""
+        """Elements of a set's prefix: it shares one with that of any similar set."""
         return size - -(-self.percent * size // 100) + 1
 
 
@@ -77,54 +76,61 @@ def shingles(table: WordTable, words: int) -> tuple[np.ndarray, np.ndarray]:
     return h[new], np.searchsorted(text[new], np.arange(len(table.counts) + 1))
 
 
-def frequent_shingles(documents: DataFrame, rule: Rule) -> np.ndarray:
-    """The most frequent n-grams of all documents in the counted part of the hash range, rarest first."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            h, _ = shingles(word_table(batch["text"], lower=True), rule.words)
-            h, n = np.unique(h[h < np.uint64(int(COUNTED_RANGE * 2**64))], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"shingle": h.view(np.int64), "n": n.astype(np.int32)})
-
-    n = documents.select("text").mapInArrow(counted, "shingle long, n int").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = n.where("n > 2").orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle").toPandas()
-    return top["shingle"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
-
+def described(documents: DataFrame, rule: Rule) -> DataFrame:
+    """Per document (doc_id, text): a hash of the text and its set's id, size, group, elements and parity bits.
 
-def described(documents: DataFrame, rule: Rule, frequent: np.ndarray) -> DataFrame:
-    """Per document (doc_id, text_key): its set's id, size, group, prefix and parity bits."""
-    by_hash = np.argsort(frequent)
-    known = frequent[by_hash]
+    The elements are those in the counted range and, where these are too few for a prefix, the next ones by hash.
+    """
     schema = (f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_key long, set_id long, n long, group long, "
-              "prefix array<long>, parity array<long>")
+              "elements array<long>, parity array<long>")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             h, starts = shingles(word_table(batch["text"], lower=True), rule.words)
-            rank = np.zeros(len(h), np.int64)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, h), len(known) - 1)
-                rank = np.where(known[at] == h, by_hash[at] + 1, 0)
-            n = np.diff(starts)
-            out = {"set_id": [], "group": [], "prefix": [], "parity": []}
+            out = {"set_id": [], "group": [], "elements": [], "parity": []}
             for a, b in zip(starts[:-1], starts[1:]):
                 own = h[a:b]
-                prefix = own[np.argsort(rank[a:b], kind="stable")[:rule.prefix(b - a)]] if b > a else own
-                bits = np.bincount((own >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+                counted = int(np.searchsorted(own, np.uint64(COUNTED_BELOW)))
+                elements = own[:max(counted, rule.prefix(b - a) if b > a else 0)]
+                bits = np.bincount((own & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
                 parity = np.packbits(bits.astype(bool)).view(np.int64)
                 out["set_id"].append(xxhash.xxh3_64_intdigest(own.tobytes()))
-                out["group"].append(xxhash.xxh3_64_intdigest(prefix.tobytes() + parity.tobytes(), seed=int(b - a)))
-                out["prefix"].append(prefix.view(np.int64))
+                out["group"].append(xxhash.xxh3_64_intdigest(elements.tobytes() + parity.tobytes(), seed=int(b - a)))
+                out["elements"].append(elements.view(np.int64))
                 out["parity"].append(parity)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "text_key": batch["text_key"],
-                "set_id": np.array(out["set_id"], np.uint64).view(np.int64), "n": n,
+                "set_id": np.array(out["set_id"], np.uint64).view(np.int64), "n": np.diff(starts),
                 "group": np.array(out["group"], np.uint64).view(np.int64),
-                "prefix": pa.array(out["prefix"], pa.list_(pa.int64())), "parity": pa.array(out["parity"], pa.list_(pa.int64()))})
+                "elements": pa.array(out["elements"], pa.list_(pa.int64())), "parity": pa.array(out["parity"], pa.list_(pa.int64()))})
 
     return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(rows, schema)
 
 
+def counted(shingle: Column) -> Column:
+    return shingle.between(0, COUNTED_BELOW - 1)
+
+
+def prefixes(groups: DataFrame, rule: Rule) -> DataFrame:
+    """Prefix elements that several ``groups`` (group, n, elements) have: shingle, group and position.
+
+    Counted n-grams that only one group has take the first positions; the others follow by their number of groups.
+    """
+    size = F.col("n") - F.ceil(rule.percent * F.col("n") / 100) + 1
+    elements = groups.select(F.explode("elements").alias("shingle"), "group", size.cast("int").alias("size"),
+                             F.size(F.filter("elements", counted)).alias("low"))
+    times = F.count("*").over(Window.partitionBy("shingle"))
+    shared = elements.withColumn("times", times).where("times > 1")
+    by_group = shared.groupBy("group", "size", "low").agg(
+        F.sort_array(F.collect_list(F.when(counted(F.col("shingle")), F.struct("times", "shingle")))).alias("rare"),
+        F.collect_list(F.when(~counted(F.col("shingle")), F.col("shingle"))).alias("later"))
+    alone = F.col("low") - F.size("rare")
+    first = F.slice("rare", F.lit(1), F.greatest(F.col("size") - alone, F.lit(0)))
+    placed = F.concat(F.transform(first, lambda x, i: F.struct((alone + i).alias("at"), x["shingle"].alias("shingle"))),
+                      F.transform("later", lambda x: F.struct(F.col("low").alias("at"), x.alias("shingle"))))
+    return by_group.select("group", F.explode(placed).alias("element")).select("element.shingle", "group", "element.at")
+
+
 def saved(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back."""
     path = run_dir(rows.sparkSession, "ngrams")
@@ -136,8 +142,18 @@ def may_be_similar(rule: Rule, a: str, b: str) -> Column:
     """Whether sizes and parity bits of the structs ``a`` and ``b`` (n, parity) allow enough common elements."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     differ = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_WORDS)), F.lit(0))
-    least = F.ceil(F.lit(rule.percent) * (n + m) / F.lit(100 + rule.percent) - F.lit(1e-9))
-    return (100 * F.least(n, m) >= rule.percent * F.greatest(n, m)) & (differ <= n + m - 2 * least)
+    return (100 * F.least(n, m) >= rule.percent * F.greatest(n, m)) & (differ <= n + m - 2 * least_common(rule, n, m))
+
+
+def least_common(rule: Rule, n: Column, m: Column) -> Column:
+    """Common elements that similar sets of sizes ``n`` and ``m`` have at least."""
+    return F.ceil(rule.percent * (n + m) / (100 + rule.percent) - 1e-9)
+
+
+def can_start(rule: Rule, a: str, b: str) -> Column:
+    """Whether an element at its places in ``a`` and ``b`` (n, at) can be the first common one of similar sets."""
+    n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"at_{a[-1]}"), F.col(f"at_{b[-1]}")
+    return F.least(n - i, m - j) >= least_common(rule, n, m)
 
 
 def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, rule: Rule) -> DataFrame:
@@ -176,17 +192,19 @@ def similar_documents(documents: DataFrame, rule: Rule) -> DataFrame:
     an empty set, links with nothing and is its own component. Rows with equal
     texts are linked, whether or not their doc_id repeats.
     """
-    sets = saved(described(documents, rule, frequent_shingles(documents, rule)))
-    groups = sets.where("n > 0").select("group", "n", "prefix", "parity").dropDuplicates(["group"])
-    elements = groups.select(F.explode("prefix").alias("shingle"), "group", "n")
-    shared = (elements.groupBy("shingle").agg(F.count("*").alias("times"), F.min(F.struct("n", "group")).alias("least"))
-              .where("times > 1").select("shingle", F.col("least.group").alias("hub")))
-    about = groups.select("group", F.struct("n", "parity").alias("about"))
-    met = saved(elements.select("shingle", "group").join(shared, "shingle").join(about, "group"))
-
-    # first each group with one hub of every element, and members of one group with each other
-    stars = (met.where("group <> hub").select("group", "hub", "about").distinct()
-             .join(about.toDF("hub", "other"), "hub").where(may_be_similar(rule, "about", "other"))
+    sets = saved(described(documents, rule))
+    groups = sets.where("n > 0").select("group", "n", "elements", "parity").dropDuplicates(["group"])
+    met = saved(prefixes(groups, rule))
+    about = (sets.where("n > 0").join(met.select("group").distinct(), "group", "left_semi")
+             .select("group", F.struct("n", "parity").alias("about")).dropDuplicates(["group"]))
+    about = saved(about)
+
+    # first each group with a few hubs of its elements, and members of one group with each other
+    hubs = met.groupBy("shingle").agg(F.count("*").alias("times"), F.min("group").alias("hub")).where("times > 1")
+    common = met.join(hubs, "shingle").where("group <> hub").groupBy("group", "hub").agg(F.count("*").alias("n"))
+    nearest = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("n"), "hub"))
+    stars = (common.withColumn("place", nearest).where(F.col("place") <= FIRST_HUBS)
+             .join(about, "group").join(about.toDF("hub", "other"), "hub").where(may_be_similar(rule, "about", "other"))
              .select(F.col("group").alias("left"), F.col("hub").alias("right")))
     several = (sets.where("n > 0").groupBy("group").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
                .where("low < high").select(F.col("group").alias("left"), F.col("group").alias("right")))
@@ -198,13 +216,14 @@ def similar_documents(documents: DataFrame, rule: Rule) -> DataFrame:
               .withColumn("component", F.coalesce("component", "node")))
     whole = F.min("component") == F.max("component")  # a group that is split stands apart from every component
     component = placed.groupBy("group").agg(F.when(whole, F.min("component")).alias("component"))
-    apart = met.join(component, "group", "left").withColumn("component", F.coalesce("component", "group"))
+    apart = met.join(about, "group").join(component, "group", "left").withColumn("component", F.coalesce("component", "group"))
     mixed = (apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("shingle"))
-    apart = apart.join(mixed, "shingle", "left_semi").select("shingle", "group", "component", "about")
-    left, right = (apart.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "component", "about"))) for side in "ab")
+    apart = apart.join(mixed, "shingle", "left_semi").select("shingle", "group", "component", "about", "at")
+    left, right = (apart.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "component", "about", "at"))) for side in "ab")
     crossing = (left.join(right, (left["shingle"] == right["shingle"]) & (F.col("group_a") < F.col("group_b"))
-                          & (F.col("component_a") != F.col("component_b")) & may_be_similar(rule, "about_a", "about_b"))
+                          & (F.col("component_a") != F.col("component_b")) & can_start(rule, "about_a", "about_b")
+                          & may_be_similar(rule, "about_a", "about_b"))
                 .select(F.col("group_a").alias("left"), F.col("group_b").alias("right")).distinct())
     links = links.unionByName(verified(crossing, sets, documents, rule))
 
