@@ -98,8 +98,9 @@ def decode_literal(c: Column | str, schema: DataType | str) -> Column:
         is_list = schema.strip().lower().startswith("array")
     else:
         is_list = isinstance(schema, ArrayType)
-    opener = r"^[\[]" if is_list else r"^[{]"
+    # the text must also end with the bracket: the parser ignores what follows a complete value
+    opener, closer = ("[", "]") if is_list else ("{", "}")
     return F.when(
-        F.ltrim(c).rlike(opener),
+        F.ltrim(c).startswith(opener) & F.rtrim(c).endswith(closer),
         F.from_json(literal_to_json(c), schema, {"mode": "PERMISSIVE"}),
     )

@@ -105,8 +105,7 @@ def is_nested(dtype: DataType) -> bool:
     return isinstance(dtype, (StructType, ArrayType, MapType))
 
 
-def unnest_all(df: DataFrame, columns: Sequence[str] | None = None, sep: str = "_",
-               max_steps: int = 64) -> DataFrame:
+def unnest_all(df: DataFrame, columns: Sequence[str] | None = None, sep: str = "_") -> DataFrame:
     """Expand every struct and explode every list (keeping empty lists as one
     null row) until nothing nested remains.
 
@@ -115,7 +114,7 @@ def unnest_all(df: DataFrame, columns: Sequence[str] | None = None, sep: str = "
     the columns they expand into, which lets callers avoid such products.
     """
     todo = set(columns) if columns is not None else None
-    for _ in range(max_steps):
+    while True:
         target = None
         for f in df.schema.fields:
             if is_nested(f.dataType) and (todo is None or f.name in todo):
@@ -131,20 +130,18 @@ def unnest_all(df: DataFrame, columns: Sequence[str] | None = None, sep: str = "
             df = df.withColumn(target.name, F.map_entries(quote(target.name)))
         else:
             df = explode_keep_empty(df, target.name)
-    raise RuntimeError("unnest_all did not converge; the schema nests too deeply")
 
 
 # --------------------------------------------------------------------------- decode text cells
 
-_VARIANT_WORDS = (("OBJECT<", "STRUCT<"), ("VARIANT", "STRING"), ("VOID", "STRING"))
+# A type word stands at the start, after "<" or after ": "; a field name is followed by ":".
+_VARIANT_TYPE = re.compile(r"(^|<|: )(OBJECT(?=<)|(?:VARIANT|VOID)(?=[,>]|$))")
 
 
 def variant_schema_to_ddl(schema: str) -> str:
     """Map a ``schema_of_variant_agg`` result to a ``from_json`` schema: objects
     become structs and conflicting leaves (VARIANT) become strings."""
-    out = schema
-    for a, b in _VARIANT_WORDS:
-        out = out.replace(a, b)
+    out = _VARIANT_TYPE.sub(lambda m: m.group(1) + ("STRUCT" if m.group(2) == "OBJECT" else "STRING"), schema)
     # Field names may need quoting: NAME: TYPE -> `NAME`: TYPE.
     return re.sub(r"(?<=[<,])\s*([^:<>,`]+?)\s*:", lambda m: f"`{m.group(1)}`:", out)
 

@@ -214,12 +214,15 @@ def feeds_to_tables(spark: SparkSession, data_dir: str, snapshot: str | None = N
     """Load one snapshot of landed feeds straight into the three warehouse tables.
 
     Fixtures and statistics are appended, lineups replaced; each table is
-    created first if absent; rejects are written beside them. Returns the
+    created first if absent; rejects are written beside them. Fails before
+    writing anything when the snapshot has no valid match response. Returns the
     fixtures rows of the snapshot.
     """
     ff = _feed(spark, data_dir, "fixture_feed")
     sf = _feed(spark, data_dir, "statistic_feed")
     lf = _feed(spark, data_dir, "lineup_feed")
+    if _of_snapshot(ff, snapshot, ff).where(valid_response()).isEmpty():
+        raise ValueError("no valid match response for the snapshot; no table changed")
     items = match_items(ff, snapshot)
     listed = _listed_ids(items)
     wh = _warehouse(spark, warehouse)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.operators.components import connected_components
 from matchflow.plans.common import current_lineups, played_matches, player_id
 from matchflow.sources.tables import ensure_checkpoint_dir, load_table
 
@@ -25,36 +26,20 @@ def _ids(players) -> F.Column:
 
 # --------------------------------------------------------------------------- components
 
-def teammate_components(spark: SparkSession, data_dir: str, max_iterations: int = 100) -> DataFrame:
+def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the teammate graph (players linked when listed
     in the same lineup); component_id is the smallest player id reachable.
 
-    The graph is kept bipartite (player - lineup) instead of emitting all
-    player pairs of a lineup: each round, a lineup takes the smallest label of
-    its players and a player the smallest label of its lineups, until no
-    label changes.
+    Every player of a lineup is tied to its least one, which connects the same
+    players as all pairs would.
     """
-    ensure_checkpoint_dir(spark)
     cur = current_lineups(_lineups(spark, data_dir))
-    ids = F.array_distinct(F.concat(F.coalesce(_ids(F.col("starters")), F.array()),
-                                    F.coalesce(_ids(F.col("bench")), F.array())))
-    edges = (cur.select(F.struct("fixture_id", "team_id_key").alias("lineup"), F.explode(ids).alias("player_id"))
-                .distinct().checkpoint())
-    labels = edges.select("player_id").distinct().withColumn("label", F.col("player_id"))
-    for i in range(max_iterations):
-        lineup_label = (edges.join(labels, "player_id")
-                        .groupBy("lineup").agg(F.min("label").alias("label")))
-        new = (edges.join(lineup_label, "lineup")
-               .groupBy("player_id").agg(F.min("label").alias("label"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "player_id")
-                      .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return (labels.join(sizes, "label")
-                  .select(F.col("player_id").cast("int"), F.col("label").cast("int").alias("component_id"),
-                          "component_size"))
+    ids = F.concat(F.coalesce(_ids(F.col("starters")), F.array()), F.coalesce(_ids(F.col("bench")), F.array()))
+    ties = cur.select(ids.alias("ids")).select(F.explode("ids").alias("player_id"), F.array_min("ids").alias("least")).distinct()
+    labels = connected_components(ties)
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").cast("int").alias("player_id"), F.col("component").cast("int").alias("component_id"), "component_size")
 
 
 # --------------------------------------------------------------------------- frequent pairs
@@ -133,7 +118,8 @@ def team_pagerank(spark: SparkSession, data_dir: str, d: float = 0.85, tol: floa
     """PageRank of teams on the results graph: a beaten team passes credit to
     the team that beat it (weight 1; a draw passes 0.5 each way); teams with
     no outgoing weight spread their score evenly. Power iteration on Spark
-    until the largest change is below ``tol``."""
+    until the largest change is below ``tol``; fails if that is not reached in
+    ``max_iterations`` rounds."""
     ensure_checkpoint_dir(spark)
     p = played_matches(load_table(spark, data_dir, "staged_fixtures"))
     gh, ga = F.col("goals_home"), F.col("goals_away")
@@ -144,27 +130,32 @@ def team_pagerank(spark: SparkSession, data_dir: str, d: float = 0.85, tol: floa
         F.when(gh == ga, F.struct(F.col("away_id").alias("u"), F.col("home_id").alias("v"), F.lit(0.5).alias("w"))),
     )).alias("e")).where(F.col("e").isNotNull()).select("e.*")
     edges = edges.groupBy("u", "v").agg(F.sum("w").alias("w"))
-    teams = p.select(F.explode(F.array("home_id", "away_id")).alias("team_id")).distinct().checkpoint()
     out_w = edges.groupBy("u").agg(F.sum("w").alias("out_weight"))
+    # teams that no one has beaten or held pass their score to all; marked once, so that rounds read small tables only
+    teams = (p.select(F.explode(F.array("home_id", "away_id")).alias("team_id")).distinct()
+             .join(out_w.select(F.col("u").alias("team_id"), F.lit(False).alias("keeps")), "team_id", "left")
+             .select("team_id", F.coalesce("keeps", F.lit(True)).alias("keeps")).checkpoint())
     trans = edges.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out_weight")).alias("p")).checkpoint()
     n = teams.count()
-    ranks = teams.select("team_id", F.lit(1.0 / n).alias("score"))
+    ranks = teams.select("team_id", "keeps", F.lit(1.0 / max(n, 1)).alias("score"))
     for i in range(max_iterations):
-        dangling = (ranks.join(out_w, ranks["team_id"] == out_w["u"], "left_anti")
+        dangling = (ranks.where("keeps")
                     .select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar())
         flow = (ranks.join(trans, ranks["team_id"] == trans["u"])
                 .groupBy(F.col("v").alias("team_id")).agg(F.sum(F.col("score") * F.col("p")).alias("flow")))
         new = (teams.join(flow, "team_id", "left")
-               .select("team_id", ((1 - d) / n + d * (F.coalesce("flow", F.lit(0.0)) + dangling / n))
+               .select("team_id", "keeps", ((1 - d) / n + d * (F.coalesce("flow", F.lit(0.0)) + dangling / n))
                        .alias("score")))
         # Each round reads the previous ranks twice, so cut the lineage every
         # round or the plan would double in size per iteration.
         new = new.checkpoint()
-        delta = (new.join(ranks.withColumnRenamed("score", "old"), "team_id")
+        delta = (new.join(ranks.select("team_id", F.col("score").alias("old")), "team_id")
                     .select(F.max(F.abs(F.col("score") - F.col("old")))).first()[0])
         ranks = new
-        if delta is not None and delta < tol:
+        if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank changes by {delta} after {max_iterations} rounds")
     return ranks.select(F.col("team_id").cast("bigint"), "score")
 
 

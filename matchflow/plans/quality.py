@@ -138,7 +138,8 @@ def _quarantine(spark: SparkSession, checked: DataFrame, name: str, out_dir: str
     base = (out_dir or run_dir(spark, "quarantine")).rstrip("/")
     (checked.withColumn("_status", F.when(F.size("issues") > 0, "quarantine").otherwise("clean"))
      .write.mode("overwrite").partitionBy("_status").parquet(f"{base}/{name}"))
-    return spark.read.parquet(f"{base}/{name}/_status=quarantine")
+    stored = spark.read.schema(f"{checked.schema.toDDL()}, _status STRING").parquet(f"{base}/{name}")
+    return stored.where(F.col("_status") == "quarantine").drop("_status")
 
 
 def validate_lineups(staged_lineups: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ struct expansion and list explosion on a landed feed."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchflow.operators.nested import (
     decode_nested_columns,
@@ -30,14 +31,30 @@ LEFT JOIN (SELECT snapshot, count(*) AS lineup_rows FROM {lineups} GROUP BY snap
 """
 
 
-def decoded_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged lineups with their literal-encoded lists decoded to typed values."""
-    return decode_nested_columns(load_table(spark, data_dir, "staged_lineups"))
+DETAIL_TABLES = ("staged_lineups", "staged_statistics")
 
 
-def flattened_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged statistics decoded, then flattened until nothing nested remains."""
-    return unnest_all(decode_nested_columns(load_table(spark, data_dir, "staged_statistics")))
+def decoded_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lineups and statistics with their literal-encoded lists decoded to
+    typed values; ``staged_table`` names each row's table."""
+    lineups, statistics = (decode_nested_columns(load_table(spark, data_dir, t)).withColumn("staged_table", F.lit(t))
+                           for t in DETAIL_TABLES)
+    return lineups.unionByName(statistics, allowMissingColumns=True)
+
+
+def flattened_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lineups and statistics decoded, then flattened until nothing nested
+    remains. Starters and substitutes of a lineup are flattened one list at a
+    time, so that their players add up instead of multiplying."""
+    lineups = decode_nested_columns(load_table(spark, data_dir, "staged_lineups"))
+    lists = ("start_xi", "substitutes")
+    parts = [unnest_all(lineups.drop(other)).withColumn("staged_table", F.lit("staged_lineups"))
+             for other in reversed(lists)]
+    statistics = unnest_all(decode_nested_columns(load_table(spark, data_dir, "staged_statistics")))
+    out = statistics.withColumn("staged_table", F.lit("staged_statistics"))
+    for part in parts:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
 
 
 def snapshot_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,7 @@ from matchflow.operators.relational import latest_rows, reject_reason, valid_res
 from matchflow.plans.feeds import feed_fixture_rows, feed_lineup_rows, feed_statistics_rows
 from matchflow.plans.tables import FIXTURES_SCHEMA, LINEUPS_SCHEMA, STATISTICS_SCHEMA
 from matchflow.sources.tables import run_dir
-from matchflow.sources.warehouse import WarehouseTable
-from matchflow.streaming.refresh import table_stream
+from matchflow.streaming.refresh import batch_table, run_available, table_stream
 
 
 class KeyedLog:
@@ -50,8 +50,10 @@ class KeyedLog:
         try:
             self._all().limit(0).collect()
             return True
-        except Exception:
-            return False
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
 
     def current(self, before: int | None = None) -> DataFrame:
         """Per key, the row of the greatest batch id (only batches < ``before``)."""
@@ -71,7 +73,7 @@ def _run(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: st
 
 
 def _feed_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return table_stream(spark, data_dir, f"{table}*.parquet")
+    return table_stream(spark, data_dir, table)
 
 
 def _order() -> F.Column:
@@ -221,73 +223,70 @@ def streaming_statistics_current(spark: SparkSession, data_dir: str,
 
 # --------------------------------------------------------------------------- feeds into the warehouse
 
-def feed_refresh_incremental(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Process each newly landed feed snapshot once into the three warehouse tables.
+class FeedTables:
+    """The warehouse tables as landed feeds fill them, each written by its own stream.
 
-    The match feed drives the refresh: every micro-batch names the snapshots
-    that arrived, and the statistics and lineup responses of those snapshots
-    are read with them. Rows are written into ``snapshot_id`` partitions with
-    dynamic overwrite (replays replace), rejects likewise. Returns the current
-    fixtures view.
+    Every micro-batch owns one partition of its table. Detail rows are stored
+    for all matches; the views keep those whose match the same snapshot lists,
+    so it does not matter which of the two lands first.
     """
-    wh = (warehouse or run_dir(spark, "feed-refresh")).rstrip("/")
-    part = ("snapshot_id",)
-    fixtures = WarehouseTable(spark, f"{wh}/fixtures",
-                              FIXTURES_SCHEMA + ", landed_at TIMESTAMP, request_id BIGINT, snapshot_id STRING",
-                              partition_by=part)
-    statistics = WarehouseTable(spark, f"{wh}/statistics", STATISTICS_SCHEMA + ", snapshot_id STRING",
-                                partition_by=part)
-    lineups = WarehouseTable(spark, f"{wh}/lineups", LINEUPS_SCHEMA + ", snapshot_id STRING",
-                             partition_by=part)
-    rejects = WarehouseTable(spark, f"{wh}/rejects",
-                             "feed STRING, request_id BIGINT, landed_at TIMESTAMP, status INT, "
-                             "reason STRING, snapshot_id STRING", partition_by=part)
-    details = {name: spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
-               for name in ("statistic_feed", "lineup_feed")}
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        snaps = batch.select("snapshot").distinct()
-        items = (batch.where(valid_response())
-                 .select("snapshot", "request_id", "landed_at", F.explode("response").alias("item")))
-        fixtures.replace_partitions(
-            feed_fixture_rows(items, keep=["snapshot", "request_id", "landed_at"])
-            .withColumnRenamed("snapshot", "snapshot_id"))
-        listed = (items.select("snapshot", F.col("item.fixture.id").cast("string").alias("fixture"))
-                  .where(F.col("fixture").isNotNull()).distinct())
-        d_items = {}
-        for name, df in details.items():
-            valid = df.join(snaps, "snapshot", "left_semi").where(valid_response())
-            kept = valid.select("snapshot", F.col("parameters.fixture").alias("fixture"), "response") \
-                        .join(listed, ["snapshot", "fixture"], "left_semi")
-            d_items[name] = kept.select("snapshot", "fixture", F.explode("response").alias("item"))
-        statistics.replace_partitions(
-            feed_statistics_rows(d_items["statistic_feed"], keep=["snapshot"])
-            .withColumnRenamed("snapshot", "snapshot_id"))
-        lineups.replace_partitions(
-            feed_lineup_rows(d_items["lineup_feed"], keep=["snapshot"])
-            .withColumnRenamed("snapshot", "snapshot_id"))
-        rej = batch.select(F.lit("fixture").alias("feed"), "request_id", "landed_at", "status",
-                           reject_reason().alias("reason"), F.col("snapshot").alias("snapshot_id"))
-        for name, feed in (("statistic", "statistic_feed"), ("lineup", "lineup_feed")):
-            rej = rej.unionByName(
-                details[feed].join(snaps, "snapshot", "left_semi")
-                .select(F.lit(name).alias("feed"), "request_id", "landed_at", "status",
-                        reject_reason().alias("reason"), F.col("snapshot").alias("snapshot_id")))
-        rejects.replace_partitions(rej.where(F.col("reason").isNotNull()))
-        batch.unpersist()
+    def __init__(self, spark: SparkSession, warehouse: str):
+        self.spark = spark
+        self.warehouse = w = warehouse.rstrip("/")
+        self.fixtures = batch_table(spark, f"{w}/fixtures", FIXTURES_SCHEMA + ", landed_at TIMESTAMP, request_id BIGINT")
+        self.statistics = batch_table(spark, f"{w}/statistics", STATISTICS_SCHEMA)
+        self.lineups = batch_table(spark, f"{w}/lineups", LINEUPS_SCHEMA)
+        self.rejects = {name: batch_table(spark, f"{w}/rejects/{name}",
+                                          "feed STRING, request_id BIGINT, landed_at TIMESTAMP, status INT, reason STRING")
+                        for name in ("fixture", "statistic", "lineup")}
+
+    def current_fixtures(self) -> DataFrame:
+        """Per fixture_id, its item from the greatest snapshot and, within it, the last response."""
+        f = self.fixtures.read().withColumn("_o", F.struct("snapshot_id", "landed_at", "request_id"))
+        columns = [c.split(" ")[0] for c in FIXTURES_SCHEMA.split(", ")] + ["snapshot_id"]
+        return latest_rows(f, ["fixture_id"], "_o", [c for c in columns if c != "fixture_id"]).select(*columns)
+
+    def listed(self, details: DataFrame, match: str) -> DataFrame:
+        """Rows of ``details`` whose match is in their snapshot's match list."""
+        matches = self.fixtures.read().select("snapshot_id", F.col("fixture_id").cast("string").alias("_match")).distinct()
+        named = details.withColumn("_match", F.col(match).cast("string"))
+        return named.join(matches, ["snapshot_id", "_match"], "left_semi").drop("_match", "batch_id")
+
+
+def refresh_feeds(spark: SparkSession, data_dir: str, warehouse: str) -> FeedTables:
+    """Process the responses of all three feeds that landed since the last call."""
+    tables = FeedTables(spark, warehouse)
+    order = ["snapshot", "request_id", "landed_at"]
+
+    def details(rule):
+        def rows(valid: DataFrame) -> DataFrame:
+            items = valid.select("snapshot", F.col("parameters.fixture").alias("fixture"), F.explode("response").alias("item"))
+            return rule(items, keep=["snapshot"])
+        return rows
+
+    def matches(valid: DataFrame) -> DataFrame:
+        return feed_fixture_rows(valid.select(*order, F.explode("response").alias("item")), keep=order)
+
+    jobs = (("fixture", tables.fixtures, matches), ("statistic", tables.statistics, details(feed_statistics_rows)),
+            ("lineup", tables.lineups, details(feed_lineup_rows)))
+    for name, table, rows in jobs:
+        def write_batch(batch: DataFrame, batch_id: int, name=name, table=table, rows=rows) -> None:
+            number = F.lit(batch_id).alias("batch_id")
+            table.replace_partitions(rows(batch.where(valid_response())).withColumnRenamed("snapshot", "snapshot_id").select("*", number))
+            refused = batch.select(F.lit(name).alias("feed"), "request_id", "landed_at", "status", reject_reason().alias("reason"),
+                                   F.col("snapshot").alias("snapshot_id"), number)
+            tables.rejects[name].replace_partitions(refused.where(F.col("reason").isNotNull()))
+
+        table.ensure()
+        tables.rejects[name].ensure()
+        run_available(_feed_stream(spark, data_dir, f"{name}_feed"), write_batch, f"{tables.warehouse}/_checkpoints/{name}")
+    return tables
 
-    for t in (fixtures, statistics, lineups, rejects):
-        t.ensure()
-    stream = _feed_stream(spark, data_dir, "fixture_feed")
-    q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{wh}/_checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    f = fixtures.read()
-    order = F.struct("snapshot_id", "landed_at", "request_id")
-    cols = [c for c in f.columns if c not in ("fixture_id", "landed_at", "request_id")]
-    cur = latest_rows(f.withColumn("_o", order), ["fixture_id"], "_o", cols)
-    return cur.select(*[c.split(" ")[0] for c in FIXTURES_SCHEMA.split(", ")], "snapshot_id")
+
+def feed_refresh_incremental(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Bring the warehouse tables up to date with newly landed responses; returns the current fixtures."""
+    return refresh_feeds(spark, data_dir, warehouse or run_dir(spark, "feed-refresh")).current_fixtures()
 
 
 __all__ = ["streaming_latest_scores", "streaming_standings", "streaming_feed_dedupe",

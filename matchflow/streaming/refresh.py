@@ -2,10 +2,11 @@
 
 Staged extracts (or landed feed responses) arrive as files. A file stream
 reads only files it has not committed yet (the checkpoint records them), and
-``foreachBatch`` writes each batch's rows **partitioned by snapshot** with
-dynamic partition overwrite. Processing a batch again therefore replaces its
-rows instead of adding them, so a stop and restart at any point, with or
-without new files, leaves the same tables.
+``foreachBatch`` writes each batch's rows into the **partition of its own
+micro-batch**, tagged with their snapshot. Processing a batch again replaces
+what that batch wrote and nothing else, so the tables hold the same rows however
+a snapshot's files are spread over batches, and after a stop and restart at any
+point, with or without new files.
 
 Readers see the current state through views that take, for every key, the
 rows of its greatest snapshot.
@@ -29,14 +30,13 @@ from matchflow.sources.tables import run_dir
 from matchflow.sources.warehouse import WarehouseTable
 
 
-def table_stream(spark: SparkSession, folder: str, file_glob: str) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` whose names match ``file_glob``."""
-    folder = folder.rstrip("/")
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", file_glob)
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A file stream over table ``name`` in ``folder``: every Parquet file, or
+    folder of part files, whose own name starts with the table's."""
+    path = f"{folder.rstrip('/')}/{name}*.parquet"
+    return (spark.readStream.schema(spark.read.parquet(path).schema)
             .option("maxFilesPerTrigger", 64)
-            .parquet(folder))
+            .parquet(path))
 
 
 def run_available(stream: DataFrame, batch_fn, checkpoint: str) -> None:
@@ -47,45 +47,43 @@ def run_available(stream: DataFrame, batch_fn, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _with_snapshot(schema_ddl: str) -> str:
-    return schema_ddl + ", snapshot_id STRING"
+def batch_table(spark: SparkSession, path: str, schema_ddl: str) -> WarehouseTable:
+    """A table of snapshot rows whose partitions are the micro-batches that wrote them."""
+    return WarehouseTable(spark, path, schema_ddl + ", snapshot_id STRING, batch_id BIGINT", partition_by=("batch_id",))
 
 
 class SnapshotTables:
-    """The three warehouse tables, partitioned by ``snapshot_id``."""
+    """The three warehouse tables, tagged by ``snapshot_id`` and partitioned by micro-batch."""
 
     def __init__(self, spark: SparkSession, warehouse: str):
         w = warehouse.rstrip("/")
         self.warehouse = w
-        self.fixtures = WarehouseTable(spark, f"{w}/fixtures", _with_snapshot(FIXTURES_SCHEMA),
-                                       partition_by=("snapshot_id",))
-        self.statistics = WarehouseTable(spark, f"{w}/statistics", _with_snapshot(STATISTICS_SCHEMA),
-                                         partition_by=("snapshot_id",))
-        self.lineups = WarehouseTable(spark, f"{w}/lineups", _with_snapshot(LINEUPS_SCHEMA),
-                                      partition_by=("snapshot_id",))
+        self.fixtures = batch_table(spark, f"{w}/fixtures", FIXTURES_SCHEMA)
+        self.statistics = batch_table(spark, f"{w}/statistics", STATISTICS_SCHEMA + ", team_id STRING")
+        self.lineups = batch_table(spark, f"{w}/lineups", LINEUPS_SCHEMA)
 
     def current_fixtures(self) -> DataFrame:
         """Per fixture_id, its row from the greatest snapshot (copies collapse)."""
-        f = self.fixtures.read()
+        f = self.fixtures.read().drop("batch_id")
         cols = [c for c in f.columns if c != "fixture_id"]
         return latest_rows(f, ["fixture_id"], "snapshot_id", cols).select(*f.columns)
 
     def current_statistics(self) -> DataFrame:
-        """Per (fixture, team_name), the statistics rows of its greatest snapshot."""
-        s = self.statistics.read()
-        last = s.groupBy("fixture", "team_name").agg(F.max("snapshot_id").alias("snapshot_id"))
-        return s.join(last, ["fixture", "team_name", "snapshot_id"], "left_semi")
+        """Per (fixture, team_id), the statistics rows of its greatest snapshot."""
+        s = self.statistics.read().drop("batch_id")
+        last = s.groupBy("fixture", "team_id").agg(F.max("snapshot_id").alias("snapshot_id"))
+        return s.join(last, ["fixture", "team_id", "snapshot_id"], "left_semi")
 
     def current_lineups(self) -> DataFrame:
         """Per (match_id, team_id), the player rows of its greatest snapshot."""
-        lu = self.lineups.read()
+        lu = self.lineups.read().drop("batch_id")
         last = lu.groupBy("match_id", "team_id").agg(F.max("snapshot_id").alias("snapshot_id"))
         return lu.join(last, ["match_id", "team_id", "snapshot_id"], "left_semi")
 
 
-def _tagged_by_snapshot(rule):
+def _tagged_by_snapshot(rule, *keep: str):
     def apply(batch: DataFrame) -> DataFrame:
-        return rule(batch, keep=["snapshot"]).withColumnRenamed("snapshot", "snapshot_id")
+        return rule(batch, keep=["snapshot", *keep]).withColumnRenamed("snapshot", "snapshot_id")
     return apply
 
 
@@ -94,21 +92,21 @@ def refresh_staged(spark: SparkSession, staged_dir: str, warehouse: str,
     """Bring the three tables up to date with the staged extracts in ``staged_dir``.
 
     Each staged table is a file stream; every micro-batch is transformed by
-    the table rules and written into its ``snapshot_id`` partitions.
+    the table rules and written into the partition of its own number.
     """
     tables = SnapshotTables(spark, warehouse)
     ck = (checkpoint or f"{tables.warehouse}/_checkpoints").rstrip("/")
     jobs = (
         ("staged_fixtures", tables.fixtures, _tagged_by_snapshot(fixtures_rows)),
         ("staged_statistics", tables.statistics,
-         _tagged_by_snapshot(lambda d, keep: statistics_rows(d, 8, keep=keep))),
+         _tagged_by_snapshot(lambda d, keep: statistics_rows(d, 8, keep=keep), "team_id")),
         ("staged_lineups", tables.lineups, _tagged_by_snapshot(lineups_rows)),
     )
     for name, table, rule in jobs:
         def write_batch(batch: DataFrame, batch_id: int, table=table, rule=rule) -> None:
-            table.replace_partitions(rule(batch))
+            table.replace_partitions(rule(batch).withColumn("batch_id", F.lit(batch_id)))
         table.ensure()
-        run_available(table_stream(spark, staged_dir, f"{name}*.parquet"), write_batch, f"{ck}/{name}")
+        run_available(table_stream(spark, staged_dir, name), write_batch, f"{ck}/{name}")
     return tables
 
 

@@ -7,6 +7,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from matchflow.plans.results import latest_fixtures_of
+from matchflow.streaming.feeds import refresh_feeds
 from matchflow.streaming.refresh import refresh_staged
 
 
@@ -41,3 +42,30 @@ def test_restart_matches_one_shot(spark, small_dir, scratch):
     assert len(a) == expected
     stats = tables.statistics.read()
     assert stats.count() == refresh_staged(spark, small_dir, f"{scratch}/wh2").statistics.read().count()
+
+
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_a_snapshot_in_many_files_or_part_folders_gives_the_same_tables(spark, small_dir, scratch):
+    whole = refresh_staged(spark, small_dir, f"{scratch}/whole")
+    for t in ("staged_fixtures", "staged_statistics", "staged_lineups"):
+        spark.read.parquet(f"{small_dir}/{t}.parquet").repartition(80).write.parquet(f"{scratch}/split/{t}.parquet")
+    split = refresh_staged(spark, f"{scratch}/split", f"{scratch}/pieces")  # more files than one micro-batch takes
+    for name in ("fixtures", "statistics", "lineups"):
+        stored = [getattr(tables, name).read().drop("batch_id") for tables in (whole, split)]
+        assert _rows(stored[0]) == _rows(stored[1])
+        assert _rows(getattr(whole, f"current_{name}")()) == _rows(getattr(split, f"current_{name}")())
+
+
+def test_late_responses_add_to_their_snapshot(spark, small_dir, scratch):
+    whole = refresh_feeds(spark, small_dir, f"{scratch}/whole")
+    landing, warehouse = f"{scratch}/landing", f"{scratch}/pieces"
+    for part in range(2):  # details land before and after the lists of their snapshot
+        for feed in ("fixture_feed", "statistic_feed", "lineup_feed"):
+            rows = spark.read.parquet(f"{small_dir}/{feed}.parquet")
+            rows.where(F.pmod(F.xxhash64("request_id"), F.lit(2)) == part).write.parquet(f"{landing}/{feed}-{part}.parquet")
+        pieces = refresh_feeds(spark, landing, warehouse)
+    assert _rows(whole.current_fixtures()) == _rows(pieces.current_fixtures())
+    assert _rows(whole.listed(whole.lineups.read(), "match_id")) == _rows(pieces.listed(pieces.lineups.read(), "match_id"))
