@@ -49,26 +49,30 @@ class Lattice:
 
     def __init__(self, log_probability: dict[str, float]):
         self.pieces = log_probability
-        self.longest = max(map(len, log_probability), default=1)
+        #: Beginnings of pieces: where a text has none of them, no longer piece fits either.
+        self.begun = {piece[:n] for piece in log_probability for n in range(1, len(piece))}
 
     def character(self, c: str) -> float:
         """A character that is no piece is spelt by its bytes."""
         return sum(self.pieces[f"<0x{b:02X}>"] for b in c.encode())
 
     def word(self, word: str) -> float:
-        text, get = "▁" + word, self.pieces.get
+        text, get, begun = "▁" + word, self.pieces.get, self.begun
         size = len(text)
         forward = [0.0] + [-math.inf] * size
         for i in range(size):
             here = forward[i]
             if here == -math.inf:
                 continue
-            for j in range(i + 1, min(size, i + self.longest) + 1):
-                p = get(text[i:j])
+            for j in range(i + 1, size + 1):
+                part = text[i:j]
+                p = get(part)
+                if p is None and j == i + 1:
+                    p = self.character(part)
                 if p is None:
-                    if j > i + 1:
+                    if part in begun:
                         continue
-                    p = self.character(text[i])
+                    break
                 p += here
                 old = forward[j]
                 if old == -math.inf:
