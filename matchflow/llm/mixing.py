@@ -27,7 +27,7 @@ WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MOST = 2.0
 #: Documents of a source that one task rounds together, about.
-CHUNK = 20_000
+CHUNK = 4_000
 #: Leftovers that one step of the tree combines.
 FAN_IN = 64
 
