@@ -16,6 +16,8 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from matchflow.llm.words import as_array, in_small_parts, word_table
 from matchflow.sources.tables import load_table
 
 #: Words of only these characters are their own canonical form, so that they need no normaliser.
-PLAIN = r"[\x21-\x7eÀ-ſ]"
+PLAIN = r"^[\x21-\x7eÀ-ſ]*\z"
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -51,9 +53,8 @@ class Vocabulary:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.units = regex.compile(steps[0]["pattern"]["Regex"] + r"|\n")
-        marks = "|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)"
-        self.special = regex.compile(marks)
-        self.plain = regex.compile(f"{PLAIN}*")
+        #: Added tokens, which stand for themselves wherever a text has them; without any, a pattern that no word fits.
+        self.special = "|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"\s"
         #: Byte-level spelling of each plain character, as the tokenizer itself gives it.
         spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
         plain = [chr(i) for i in (*range(0x21, 0x7F), *range(0xC0, 0x180))] + ["̇"]
@@ -64,15 +65,19 @@ class Vocabulary:
     def encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """Ids of each distinct word. Plain words share a second table, of their letter runs and signs."""
         listed = words.to_pylist()
-        own = [i for i, w in enumerate(listed) if not self.plain.fullmatch(w) or self.special.search(w)]
+        plain = pc.and_not(pc.match_substring_regex(words, PLAIN), pc.match_substring_regex(words, self.special))
+        own = np.flatnonzero(~plain.to_numpy(zero_copy_only=False)).tolist()
         ids: dict[int, list[int]] = dict(zip(own, (e.ids for e in self.tokenizer.encode_batch_fast(
             [listed[i] for i in own], add_special_tokens=False))))
         for i in own:
             listed[i] = ""
         units = pa.array(self.units.findall("\n".join(listed).lower()), pa.string()).dictionary_encode()
-        spelled = [u.translate(self.spelling) for u in units.dictionary.to_pylist()]
+        spelled = " ".join(units.dictionary.to_pylist()).translate(self.spelling).split(" ") if len(units) else []
         tokenize = self.tokenizer.model.tokenize
-        table = pa.array([[] if u == "\n" else [t.id for t in tokenize(u)] for u in spelled], pa.list_(pa.int32()))
+        tokens = [() if u == "\n" else tokenize(u) for u in spelled]
+        bounds = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
+        flat = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.int32, bounds[-1])
+        table = pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))
         codes = units.indices.to_numpy(zero_copy_only=False)
         breaks = np.flatnonzero(codes == (spelled.index("\n") if "\n" in spelled else -1))
         found = table.take(units.indices)
