@@ -117,8 +117,8 @@ def prefixes(groups: DataFrame, rule: Rule) -> DataFrame:
     Counted n-grams that only one group has take the first positions; the others follow by their number of groups.
     """
     size = F.col("n") - F.ceil(rule.percent * F.col("n") / 100) + 1
-    elements = groups.select(F.explode("elements").alias("shingle"), "group", size.cast("int").alias("size"),
-                             F.size(F.filter("elements", counted)).alias("low"))
+    sized = groups.select("elements", "group", size.cast("int").alias("size"), F.size(F.filter("elements", counted)).alias("low"))
+    elements = sized.select(F.explode("elements").alias("shingle"), "group", "size", "low")
     times = F.count("*").over(Window.partitionBy("shingle"))
     shared = elements.withColumn("times", times).where("times > 1")
     by_group = shared.groupBy("group", "size", "low").agg(
