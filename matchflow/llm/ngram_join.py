@@ -202,26 +202,28 @@ def similar_documents(documents: DataFrame, rule: Rule) -> DataFrame:
     # first each group with a few hubs of its elements, and members of one group with each other
     hubs = met.groupBy("shingle").agg(F.count("*").alias("times"), F.min("group").alias("hub")).where("times > 1")
     common = met.join(hubs, "shingle").where("group <> hub").groupBy("group", "hub").agg(F.count("*").alias("n"))
+    possible = (common.join(about, "group").join(about.toDF("hub", "other"), "hub").where(may_be_similar(rule, "about", "other"))
+                .select("group", "hub", "n"))
     nearest = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("n"), "hub"))
-    stars = (common.withColumn("place", nearest).where(F.col("place") <= FIRST_HUBS)
-             .join(about, "group").join(about.toDF("hub", "other"), "hub").where(may_be_similar(rule, "about", "other"))
+    stars = (possible.withColumn("place", nearest).where(F.col("place") <= FIRST_HUBS)
              .select(F.col("group").alias("left"), F.col("hub").alias("right")))
     several = (sets.where("n > 0").groupBy("group").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
                .where("low < high").select(F.col("group").alias("left"), F.col("group").alias("right")))
     links = verified(stars.unionByName(several), sets, documents, rule)
 
-    # then, of different components only, every two groups that share an element
+    # then, of different components only, every two groups that share an element; elements of the same groups count once
     parts = connected_components(links)
     placed = (sets.where("n > 0").select("group", F.col("set_id").alias("node")).distinct().join(parts, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     whole = F.min("component") == F.max("component")  # a group that is split stands apart from every component
     component = placed.groupBy("group").agg(F.when(whole, F.min("component")).alias("component"))
-    apart = met.join(about, "group").join(component, "group", "left").withColumn("component", F.coalesce("component", "group"))
-    mixed = (apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("shingle"))
-    apart = apart.join(mixed, "shingle", "left_semi").select("shingle", "group", "component", "about", "at")
-    left, right = (apart.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "component", "about", "at"))) for side in "ab")
-    crossing = (left.join(right, (left["shingle"] == right["shingle"]) & (F.col("group_a") < F.col("group_b"))
+    apart = met.join(component, "group", "left").withColumn("component", F.coalesce("component", "group"))
+    holders = F.xxhash64(F.bit_xor(F.xxhash64("group")), F.count("*")).alias("holders")
+    mixed = (apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), holders)
+             .where("low < high").select("shingle", "holders"))
+    apart = saved(apart.join(mixed, "shingle").groupBy("holders", "group", "component").agg(F.min("at").alias("at")).join(about, "group"))
+    left, right = (apart.select("holders", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "component", "about", "at"))) for side in "ab")
+    crossing = (left.join(right, (left["holders"] == right["holders"]) & (F.col("group_a") < F.col("group_b"))
                           & (F.col("component_a") != F.col("component_b")) & can_start(rule, "about_a", "about_b")
                           & may_be_similar(rule, "about_a", "about_b"))
                 .select(F.col("group_a").alias("left"), F.col("group_b").alias("right")).distinct())
