@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+#: Range of key values that one task numbers.
+KEY_BLOCK = 100_000
+
+
 def quote(name: str) -> str:
     """Back-quote a column name so dots are part of the name, not field access."""
     return "`" + name.replace("`", "``") + "`"
@@ -84,15 +88,18 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(F.col(quote(key)).alias(key)).where(F.col(key).isNotNull()).distinct()
 
 
-def ordered_keys(df: DataFrame, key: str, position: str = "position") -> DataFrame:
-    """Distinct keys numbered 1, 2, ... in ascending numeric order.
+def ordered_keys(keys: DataFrame, key: str, position: str = "position") -> DataFrame:
+    """Distinct whole-number keys numbered 1, 2, ... in ascending order.
 
-    The numbering is a global ordering; the keys are one column of distinct
-    match ids, so the single sorted partition a global rank needs stays small.
+    Keys are ranked within blocks of their range, and each block starts after
+    the number of keys in all earlier ones, so that no task orders all keys.
     """
-    keys = distinct_keys(df, key)
-    w = Window.orderBy(F.col(key).try_cast("decimal(38,0)"), F.col(key))
-    return keys.withColumn(position, F.row_number().over(w))
+    blocks = keys.select(key, F.floor(F.col(key) / KEY_BLOCK).alias("_block"))
+    before = F.coalesce(F.sum("count").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = blocks.groupBy("_block").count().select("_block", before.alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("_block").orderBy(key))
+    return (blocks.withColumn("_rank", rank).join(starts, "_block")
+            .select(key, (F.col("_before") + F.col("_rank")).alias(position)))
 
 
 def details_for_keys(details: DataFrame, keys: DataFrame, detail_key: Column,

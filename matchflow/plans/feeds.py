@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions import read_kickoff, trim_ws
 from matchflow.operators.nested import normalize_records
-from matchflow.operators.relational import latest_rows, reject_reason, valid_response
+from matchflow.operators.relational import latest_rows, ordered_keys, reject_reason, valid_response
 from matchflow.plans.tables import (
     FIXTURES_SCHEMA,
     LINEUPS_SCHEMA,
@@ -87,15 +87,10 @@ def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- fetch list
 
 def detail_fetch_list(spark: SparkSession, data_dir: str, snapshot: str | None = None) -> DataFrame:
-    """Distinct listed match ids of a snapshot, numbered 1, 2, ... ascending.
-
-    The numbering is one global ordering over one snapshot's distinct match
-    ids; that list is small next to the detail feeds it drives.
-    """
+    """Distinct listed match ids of a snapshot, numbered 1, 2, ... ascending."""
     ff = _feed(spark, data_dir, "fixture_feed")
     ids = _listed_ids(match_items(ff, snapshot))
-    return ids.select("fixture_id",
-                      F.row_number().over(Window.orderBy("fixture_id")).cast("int").alias("position"))
+    return ordered_keys(ids, "fixture_id").select("fixture_id", F.col("position").cast("int").alias("position"))
 
 
 # --------------------------------------------------------------------------- staging

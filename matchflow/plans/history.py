@@ -7,10 +7,8 @@ tracked values, then compare each observation with the previous one of the
 same match (a window partitioned by match id; a match has at most one row
 per snapshot, so partitions stay small).
 
-``merge_snapshot`` is the incremental form of the upsert: it merges one
-snapshot into a persistent keyed table and is a no-op for a snapshot the table
-has already seen. ``fixtures_upsert`` computes the same final table for a
-whole backlog in one pass.
+``fixtures_upsert`` keeps a stored table of matches and merges any number of
+snapshots into it in one pass; snapshots that it holds already change nothing.
 """
 
 from __future__ import annotations
@@ -19,11 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchflow.functions import clean_text, read_int, read_kickoff, read_long
-from matchflow.sources.tables import load_table
+from matchflow.sources.tables import load_table, run_dir
+from matchflow.sources.warehouse import WarehouseTable
 
 TRACKED = ("status", "kickoff", "venue_id", "referee", "goals_home", "goals_away")
 UPSERT_VALUES = ("kickoff", "status", "venue_id", "referee", "home_team_id", "away_team_id",
                  "goals_home", "goals_away")
+MATCH_STATE_SCHEMA = (
+    "fixture_id BIGINT, kickoff TIMESTAMP, status STRING, venue_id BIGINT, referee STRING, "
+    "home_team_id BIGINT, away_team_id BIGINT, goals_home INT, goals_away INT, "
+    "first_snapshot STRING, changed_snapshot STRING, last_snapshot STRING")
+MATCH_VERSIONS_SCHEMA = (
+    "fixture_id BIGINT, valid_from STRING, valid_to STRING, is_current BOOLEAN, status STRING, "
+    "kickoff TIMESTAMP, venue_id BIGINT, referee STRING, goals_home INT, goals_away INT")
 
 
 def observations(staged_fixtures: DataFrame) -> DataFrame:
@@ -56,63 +62,49 @@ def _by_match() -> Window:
     return Window.partitionBy("fixture_id").orderBy("snapshot")
 
 
-def fixtures_upsert_of(staged_fixtures: DataFrame) -> DataFrame:
-    obs = observations(staged_fixtures)
+def merged(table: DataFrame, staged_fixtures: DataFrame) -> DataFrame:
+    """The match table after merging staged snapshots, oldest first.
+
+    ``table`` has the columns of ``MATCH_STATE_SCHEMA``. Its row of a match counts
+    as the observation of ``last_snapshot``; only newer ones are merged. New
+    matches are inserted, and ``changed_snapshot`` moves when values differ
+    (nulls equal).
+    """
+    stored = table.withColumnRenamed("last_snapshot", "snapshot").withColumn("_stored", F.lit(True))
+    new = (observations(staged_fixtures).select("fixture_id", "snapshot", *UPSERT_VALUES)
+           .withColumn("_stored", F.lit(False)))
+    known = F.max(F.when(F.col("_stored"), F.col("snapshot"))).over(Window.partitionBy("fixture_id"))
+    rows = (stored.unionByName(new, allowMissingColumns=True).withColumn("_known", known)
+            .where(F.col("_stored") | F.col("_known").isNull() | (F.col("snapshot") > F.col("_known"))))
     w = _by_match()
-    cur = {n: F.col(n) for n in UPSERT_VALUES}
-    prev = {n: F.lag(n).over(w) for n in UPSERT_VALUES}
-    first = F.row_number().over(w) == 1
-    marked = obs.withColumn("_changed", first | _values_differ(cur, prev, UPSERT_VALUES))
-    packed = F.struct(*UPSERT_VALUES)
-    agg = marked.groupBy("fixture_id").agg(
-        F.max_by(packed, "snapshot").alias("v"),
-        F.min("snapshot").alias("first_snapshot"),
-        F.max(F.when(F.col("_changed"), F.col("snapshot"))).alias("changed_snapshot"))
-    return agg.select("fixture_id", *[F.col(f"v.{n}").alias(n) for n in UPSERT_VALUES],
-                      "first_snapshot", "changed_snapshot")
-
-
-def fixtures_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed match table after merging every staged snapshot, oldest first."""
-    return fixtures_upsert_of(load_table(spark, data_dir, "staged_fixtures"))
-
-
-def merge_snapshot(table: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
-    """Merge one snapshot's observations into the keyed table (same columns as
-    :func:`fixtures_upsert`). New keys are inserted; a key whose values differ
-    (nulls equal) is updated; a snapshot not newer than a key's last merge
-    changes nothing for that key, so re-merging is a no-op."""
-    new = observations(snapshot_rows).select("fixture_id", "snapshot", *UPSERT_VALUES)
-    t = table.alias("t")
-    n = new.alias("n")
-    j = t.join(n, F.col("t.fixture_id") == F.col("n.fixture_id"), "full_outer")
-    applies = F.col("n.fixture_id").isNotNull() & (
-        F.col("t.fixture_id").isNull() | (F.col("n.snapshot") > F.col("t.last_snapshot")))
-    differs = F.col("t.fixture_id").isNull() | _values_differ(
-        {c: F.col(f"n.{c}") for c in UPSERT_VALUES}, {c: F.col(f"t.{c}") for c in UPSERT_VALUES},
-        UPSERT_VALUES)
-    out = [F.coalesce(F.col("t.fixture_id"), F.col("n.fixture_id")).alias("fixture_id")]
-    out += [F.when(applies, F.col(f"n.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in UPSERT_VALUES]
-    out += [
-        F.coalesce(F.col("t.first_snapshot"), F.col("n.snapshot")).alias("first_snapshot"),
-        F.when(applies & differs, F.col("n.snapshot")).otherwise(F.col("t.changed_snapshot"))
-         .alias("changed_snapshot"),
-        F.when(applies, F.col("n.snapshot")).otherwise(F.col("t.last_snapshot")).alias("last_snapshot"),
-    ]
-    return j.select(*out)
-
-
-def empty_upsert_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], (
-        "fixture_id BIGINT, kickoff TIMESTAMP, status STRING, venue_id BIGINT, referee STRING, "
-        "home_team_id BIGINT, away_team_id BIGINT, goals_home INT, goals_away INT, "
-        "first_snapshot STRING, changed_snapshot STRING, last_snapshot STRING"))
-
-
-def fixture_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    differs = _values_differ({n: F.col(n) for n in UPSERT_VALUES}, {n: F.lag(n).over(w) for n in UPSERT_VALUES},
+                             UPSERT_VALUES)
+    changed = (F.when(F.col("_stored"), F.col("changed_snapshot"))
+                .when((F.row_number().over(w) == 1) | differs, F.col("snapshot")))
+    agg = rows.withColumn("_changed", changed).groupBy("fixture_id").agg(
+        F.max_by(F.struct(*UPSERT_VALUES), "snapshot").alias("v"),
+        F.min(F.coalesce("first_snapshot", "snapshot")).alias("first_snapshot"),
+        F.max("_changed").alias("changed_snapshot"), F.max("snapshot").alias("last_snapshot"))
+    return agg.select("fixture_id", "v.*", "first_snapshot", "changed_snapshot", "last_snapshot")
+
+
+def fixtures_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge the staged snapshots into the stored ``match_state`` table; returns its rows.
+
+    The merged rows are written to a new folder first, since the table cannot
+    be replaced while it is read.
+    """
+    table = WarehouseTable(spark, f"{warehouse or run_dir(spark, 'warehouse')}/match_state", MATCH_STATE_SCHEMA).ensure()
+    path = run_dir(spark, "upsert")
+    merged(table.read(), load_table(spark, data_dir, "staged_fixtures")).write.parquet(path)
+    table.replace(spark.read.parquet(path))
+    return table.read().drop("last_snapshot")
+
+
+def match_versions(staged_fixtures: DataFrame) -> DataFrame:
     """One row per version of every match: runs of consecutive snapshots with
     equal tracked values, with validity range and current flag."""
-    obs = observations(load_table(spark, data_dir, "staged_fixtures"))
+    obs = observations(staged_fixtures)
     w = _by_match()
     cur = {n: F.col(n) for n in TRACKED}
     prev = {n: F.lag(n).over(w) for n in TRACKED}
@@ -124,6 +116,13 @@ def fixture_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
         nxt.isNull().alias("is_current"), *TRACKED)
 
 
+def fixture_history_scd2(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write all match versions to the stored ``match_versions`` table; returns its rows."""
+    table = WarehouseTable(spark, f"{warehouse or run_dir(spark, 'warehouse')}/match_versions", MATCH_VERSIONS_SCHEMA)
+    table.replace(match_versions(load_table(spark, data_dir, "staged_fixtures")))
+    return table.read()
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, the matches that are new or changed since their previous snapshot."""
     obs = observations(load_table(spark, data_dir, "staged_fixtures"))
