@@ -187,10 +187,12 @@ def similar_documents(documents: DataFrame, rule: Rule) -> DataFrame:
     """Component of every document under the links between similar sets.
 
     ``documents`` has doc_id and text. Returns, row by row, doc_id, text_key (a
-    hash of the text), n_shingles, set_id and component_id: the smallest doc_id
-    that links reach. Words are lower-cased (A-Z). A null or wordless text has
-    an empty set, links with nothing and is its own component. Rows with equal
-    texts are linked, whether or not their doc_id repeats.
+    hash of the text), n_shingles, set_id, part and component_id: the smallest
+    doc_id that links reach. Doc_ids may be null or repeat, so component_id can
+    be the same for several components; ``part`` is not, but for texts without
+    words. Words are lower-cased (A-Z). A null or wordless text has an empty
+    set, links with nothing and is its own component. Rows with equal texts are
+    linked, whether or not their doc_id repeats.
     """
     sets = saved(described(documents, rule))
     groups = sets.where("n > 0").select("group", "n", "elements", "parity").dropDuplicates(["group"])
@@ -234,7 +236,7 @@ def similar_documents(documents: DataFrame, rule: Rule) -> DataFrame:
         .withColumn("part", F.coalesce("part", "set_id"))
     least = labelled.where("n_shingles > 0").groupBy("part").agg(F.min("doc_id").alias("least"))
     return labelled.join(least, "part", "left").select(
-        "doc_id", "text_key", "n_shingles", "set_id",
+        "doc_id", "text_key", "n_shingles", "set_id", "part",
         F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
@@ -250,7 +252,7 @@ def keep_one(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     Texts without words, which are similar to nothing, all stay.
     """
     found = similar_documents(docs.select("doc_id", "text"), Rule())
-    first = (found.where("n_shingles > 0").groupBy("component_id")
+    first = (found.where("n_shingles > 0").groupBy("part")
              .agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*"))
     chosen, key = first.select(F.struct("doc_id", "text_key").alias("_pick")), F.struct("doc_id", F.xxhash64("text").alias("text_key"))
     keyed = docs.withColumn("_pick", key)

@@ -85,6 +85,18 @@ def test_ngram_join_of_an_empty_table(spark):
     assert ngram_join.similar_documents(frame(spark, [], "doc_id long, text string"), ngram_join.Rule()).count() == 0
 
 
+def test_one_document_of_each_component_stays_whatever_the_ids(spark):
+    def text(name):
+        return " ".join(f"{name}{i}" for i in range(30))
+
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (None, text("c")),  # several null ids
+            (7, text("d")), (7, text("e")), (8, text("e") + " more"), (9, text("d")),  # one id on two unrelated texts
+            (None, None), (None, " ")]
+    kept = ngram_join.keep_one(spark, frame(spark, rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([
+        (None, text("a")), (None, text("b")), (None, text("c")), (7, text("d")), (7, text("e")), (None, None), (None, " ")])
+
+
 def test_feistel_is_a_permutation():
     for n in (0, 1, 2, 3, 17, 1000):
         assert sorted(training_order.feistel(np.arange(n), n, 5).tolist()) == list(range(n))
