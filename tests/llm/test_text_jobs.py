@@ -254,3 +254,25 @@ def test_url_rules_and_parts(spark):
     assert list(dict(sorted(got.items())).values()) == [
         ("a.net", "/x", "net/"), ("m.example.net", "/en/1", "example.net/en/"), ("example.com", "/de/", "example.com/de/"),
         ("b.org", "/fr/2", "org/fr/"), ("net", "", None), ("", "", None), ("", "", None), ("h", "", None)]
+
+
+def test_urls_without_a_rule_are_judged_by_their_form(spark):
+    rng = random.Random(8)
+
+    def url(host, path, odd):
+        name = "".join(rng.choice("abcdefgh") for _ in range(8))
+        return f"http://{name}.{host}/{path}/" + (f"{rng.randrange(10**12)}?a=1&b=2&c=3" if odd else name)
+
+    rules = {"example.com/x/": "block", "example.net/x/": "block", "example.org/x/": "allow", "example.edu/x/": "allow"}
+    listed = [url(*rule.split("/")[:2], verdict == "block") for rule, verdict in rules.items() for _ in range(60)]
+    plain = [url(host, "y", False) for host in ("example.com", "example.org") for _ in range(20)]
+    odd = [url(host, "y", True) for host in ("example.com", "example.org") for _ in range(20)]
+
+    def verdicts(urls):
+        judged = url_filter.judge_urls(frame(spark, list(enumerate(urls)), "page_id long, url string"), rules)
+        return [r.verdict for r in judged.where("rule is null").orderBy("page_id").collect()]
+
+    assert verdicts(listed + plain + odd) == ["allow"] * 40 + ["block"] * 40
+    # where blocked URLs are written like all others, none is blocked for its host
+    alike = [url(*rule.split("/")[:2], False) for rule in rules for _ in range(60)]
+    assert verdicts(alike + plain) == ["allow"] * 40
