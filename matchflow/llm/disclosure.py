@@ -4,8 +4,8 @@ Four kinds of personal data are found by their form. A word near them can reveal
 that such data stands there, too. How strongly it does is estimated from the
 whole corpus: the pointwise mutual information of "this term" and "personal data
 of this kind within ``NEAR_WORDS`` words", as a share of the information that
-the data's presence carries at all. Terms from ``DISCLOSES`` on are replaced near
-personal data by a general mark, as the data itself is.
+the data's presence carries at all. Terms from ``DISCLOSES`` on are replaced by a
+general mark wherever they stand, as the data itself is.
 """
 
 from __future__ import annotations
@@ -26,6 +26,10 @@ PATTERNS = {
 SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][0-9\x20-]{11}", "phone": r"\+[0-9]"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 WORD = r"[^\x20\x09-\x0D]+"
+#: Characters after which a text may be cut to find words in it.
+PIECE_CHARACTERS = 1000
+#: Such a piece, up to the end of its last word; pieces follow each other without gaps.
+PIECE = rf"(?s).{{1,{PIECE_CHARACTERS}}}+[^\x20\x09-\x0D]*+"
 SPAN = "struct<kind:string,start:int,end:int>"
 NEAR_WORDS = 5
 #: Characters on either side that are searched for those words.
@@ -36,6 +40,8 @@ DISCLOSES = 0.9
 LEAST_SEEN = 5
 #: Documents whose marks may be sent to all executors; more are joined by a shuffle.
 SENT_ROWS = 200_000
+#: Spellings of disclosing terms that may be sent to all executors; more are joined by a shuffle.
+SENT_WORDS = 1_000_000
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -122,11 +128,20 @@ def described(documents: DataFrame) -> DataFrame:
                     F.when(F.size("base") > 0, near_terms(F.col("text"), F.col("base"))).alias("near")))
 
 
+def distinct_words(documents: DataFrame) -> DataFrame:
+    """Words as they are written, with their number: (word, n)."""
+    return (documents.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
+            .groupBy("word").agg(F.count("*").alias("n")))
+
+
 def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
     """Terms whose presence gives a kind of personal data away: (of, term, disclosure)."""
+    return disclosing(distinct_words(documents), found)
+
+
+def disclosing(words: DataFrame, found: DataFrame) -> DataFrame:
+    """The disclosing terms among ``words`` (word, n)."""
     near = found.select(F.explode("near").alias("near")).groupBy("near.of", "near.term").agg(F.count("*").alias("n_near"))
-    words = (documents.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
-             .groupBy("word").agg(F.count("*").alias("n")))
     terms = words.groupBy(plain_term(F.col("word")).alias("term")).agg(F.sum("n").alias("n"))
     rates = near.groupBy("of").agg(F.sum("n_near").alias("n_kind")).crossJoin(F.broadcast(words.agg(F.sum("n").alias("n_words"))))
     information = -F.log2(F.least(F.col("n_kind") / F.col("n_words"), F.lit(1.0)))
@@ -136,14 +151,41 @@ def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
             .select("of", "term", (mutual / information).alias("disclosure")).where(F.col("disclosure") >= DISCLOSES))
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back."""
+    path = run_dir(rows.sparkSession, "disclosure")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def places(documents: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Every place in the whole texts where one of ``spellings`` (word) stands: (text_key, start, end)."""
+    if spellings.count() <= SENT_WORDS:
+        spellings = F.broadcast(spellings)
+    pieces = documents.select(F.xxhash64("text").alias("text_key"), F.explode(matches(F.col("text"), PIECE)).alias("piece"))
+    # a word begins in the first characters of its piece, after as many spaces as its position says
+    head = F.translate(F.substring("piece.value", 1, PIECE_CHARACTERS), "\t\n\x0b\f\r", " " * 5)
+    words = pieces.select("text_key", F.col("piece.start").alias("offset"), head.alias("head"),
+                          F.posexplode(F.split("piece.value", r"[\x20\x09-\x0D]", -1)).alias("at", "word"))
+    before = F.when(F.col("at") == 0, 0).otherwise(F.length(F.expr("substring_index(head, ' ', at)")) + 1)
+    return (words.join(spellings, "word").withColumn("start", F.col("offset") + before)
+            .select("text_key", "start", (F.col("start") + F.length("word")).alias("end")))
+
+
 def term_spans(documents: DataFrame, found: DataFrame) -> DataFrame:
-    """Spans of disclosing terms beside personal data: text_key and spans, for texts that have any."""
-    beside = found.select("text_key", F.explode("near").alias("near")).select("text_key", "near.*")
-    spans = F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end")))
-    added = beside.join(disclosing_terms(documents, found), ["of", "term"]).groupBy("text_key").agg(spans.alias("terms"))
-    path = run_dir(documents.sparkSession, "disclosure")
-    added.write.parquet(path)
-    return documents.sparkSession.read.parquet(path)
+    """Spans of disclosing terms in all texts: text_key and spans, for texts that have any.
+
+    Beside personal data, a term also counts where no space parts it from the data.
+    """
+    words = saved(distinct_words(documents))
+    terms = saved(disclosing(words, found))
+    spellings = saved(words.withColumn("term", plain_term(F.col("word"))).join(terms, "term", "left_semi").select("word"))
+    beside = (found.select("text_key", F.explode("near").alias("near")).select("text_key", "near.*")
+              .join(terms, ["of", "term"]).select("text_key", "start", "end"))
+    # the last word beside the data may be cut, so the longest span from each start counts
+    each = places(documents, spellings).unionByName(beside).groupBy("text_key", "start").agg(F.max("end").alias("end"))
+    spans = F.array_sort(F.collect_list(F.struct(F.lit("term").alias("kind"), "start", "end")))
+    return saved(each.groupBy("text_key").agg(spans.alias("terms")))
 
 
 def joined(spans: Column) -> Column:

@@ -247,6 +247,26 @@ def test_terms_that_give_personal_data_away(spark):
     assert {"reachme", "now"} <= {r.term for r in terms.collect()} and terms.where("term like 'w%'").count() == 0
 
 
+def test_terms_that_give_personal_data_away_are_marked_everywhere(spark):
+    rng = random.Random(7)
+
+    def filler(n):
+        return " ".join(f"w{rng.randrange(40)}" for _ in range(n))
+
+    texts = [f"{filler(30)} reachme a{i}@x.example.com" for i in range(60)]
+    texts += [None, "", f"{filler(900)}\n\t Reachme, {filler(400)} é😀 reachme", "reachme  reachme", f"{'x' * 990} {'y' * 9} reachme {'z' * 3000} reachme",
+              f"{filler(60)} reachme {filler(60)} b@x.example.com,reachme {filler(60)} reachme"]
+    documents = frame(spark, list(enumerate(texts)), "doc_id long, text string")
+    found = disclosure.described(documents)
+    rows = disclosure.with_terms(found, disclosure.term_spans(documents, found)).collect()
+    for row in rows:
+        text = texts[row.doc_id] or ""
+        marked = sorted((s.start, s.end) for s in row.spans if s.kind == "term")
+        expected = [m.span() for m in re.finditer(r"(?<!\S)reachme,?(?!\S)|(?<=com),reachme", text, re.I)]
+        assert marked == expected, text[:80]
+    assert len(rows) == len(texts)
+
+
 def test_url_rules_and_parts(spark):
     urls = ["http://A.net/x?y", "https://m.example.net/en/1", "x://example.com/de/", "http://b.org/fr/2#z", "http://net", "nothing", None, "q://h"]
     pages = frame(spark, list(enumerate(urls)), "page_id long, url string")
