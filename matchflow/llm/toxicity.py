@@ -3,7 +3,8 @@
 Each word brings three terms: the word without outer punctuation and its first
 four and five characters, so that inflected forms share evidence. Terms are
 hashed, and only slots whose documents differ clearly between the two labels
-take part. Besides a weight, every slot has a short vector, and each pair of
+take part, be it among all documents or among those that hold a telling slot
+already. Besides a weight, every slot has a short vector, and each pair of
 slots in a text adds the product of their vectors. The machine so learns that
 two terms are worse together than apart (an insult beside a group's name),
 which a sum of weights cannot state.
@@ -69,6 +70,29 @@ def log_odds(table: WordTable, model: np.ndarray) -> np.ndarray:
     return machine(text, slot, len(table.starts) - 1, model)
 
 
+def telling(text: np.ndarray, slot: np.ndarray, labels: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slots that clearly more of the toxic texts ``among`` all hold than of the others, and those of which it is the reverse."""
+    toxic, other = (np.bincount(slot[among[text] & (labels[text] == y)], minlength=1 << BITS) for y in (1, 0))
+    n_toxic, n_other = max(labels[among].sum(), 1), max((1 - labels[among]).sum(), 1)
+    rate = (toxic + other) / (n_toxic + n_other)
+    error = np.sqrt(rate * (1 - rate) * (1 / n_toxic + 1 / n_other)) + 1e-12
+    differ = np.where(toxic + other > 4, (toxic / n_toxic - other / n_other) / error, 0)
+    return np.flatnonzero(differ > CLEAR), np.flatnonzero(differ < -CLEAR)
+
+
+def telling_slots(text: np.ndarray, slot: np.ndarray, labels: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Slots that tell the labels apart by themselves, or beside one that does, in order."""
+    alone = telling(text, slot, labels, among)
+    known = list(alone)
+    for slots in alone:
+        beside = np.zeros(len(labels), dtype=bool)
+        beside[text[np.isin(slot, slots)]] = True
+        beside &= among
+        if min(labels[beside].sum(), (1 - labels[beside]).sum()) >= CLEAR ** 2:  # fewer texts show no clear difference
+            known += telling(text, slot, labels, beside)
+    return np.unique(np.concatenate(known))
+
+
 def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 60, batch: int = 64) -> np.ndarray:
     """Fit the machine by adaptive gradient steps and calibrate it on every fifth row, which the steps never see.
 
@@ -81,12 +105,7 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 60, batch: int = 64)
     unseen = np.arange(len(labels)) % 5 == 4
     table = word_table(texts)
     text, slot = present(table)
-    seen = ~unseen[text]
-    toxic, other = (np.bincount(slot[seen & (labels[text] == y)], minlength=1 << BITS) for y in (1, 0))
-    n_toxic, n_other = max(labels[~unseen].sum(), 1), max((1 - labels[~unseen]).sum(), 1)
-    rate = (toxic + other) / (n_toxic + n_other)
-    error = np.sqrt(rate * (1 - rate) * (1 / n_toxic + 1 / n_other)) + 1e-12
-    known = np.flatnonzero((np.abs(toxic / n_toxic - other / n_other) > CLEAR * error) & (toxic + other > 4))
+    known = telling_slots(text, slot, labels, ~unseen)
     rng = np.random.default_rng(11)
     model = np.concatenate([np.column_stack([known, np.zeros(len(known)), rng.normal(0, 0.05, (len(known), FACTORS))]), constant])
     text, slot = present(table, known)

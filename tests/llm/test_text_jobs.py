@@ -159,6 +159,17 @@ def test_toxicity_model_learns_that_two_terms_are_worse_together():
     assert ((toxicity.log_odds(word_table(texts[900:]), model) > 0) == labels[900:]).mean() > 0.97
 
 
+def test_toxicity_model_learns_pairs_with_a_word_that_is_neutral_alone():
+    rng = random.Random(9)
+    # the group's name is in half of the toxic and half of the other texts
+    kinds = [("insultword groupname", 1), ("slurword", 1), ("groupname", 0), ("insultword", 0), ("groupname", 0), ("", 0)]
+    rows = [(" ".join([*(f"w{rng.randrange(400)}" for _ in range(rng.randrange(20, 90))), added]), label)
+            for added, label in (kinds[i % 6] for i in range(3000))]
+    texts, labels = pa.array([t for t, _ in rows]), np.array([y for _, y in rows], dtype=float)
+    model = toxicity.fit(texts[:2400], labels[:2400])
+    assert ((toxicity.log_odds(word_table(texts[2400:]), model) > 0) == labels[2400:]).mean() > 0.97
+
+
 @pytest.mark.parametrize("labels", [np.zeros(0), np.ones(20)])
 def test_models_without_two_labels_are_constant(labels):
     texts = pa.array(["a b c"] * len(labels), pa.string())
