@@ -104,16 +104,16 @@ def staged_matches(items: DataFrame) -> DataFrame:
     return normalize_records(items.select("item.*"))
 
 
-def staged_statistics_rows(items: DataFrame) -> DataFrame:
+def staged_statistics_rows(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     i = F.col("item")
-    return items.select("fixture", i["team"]["id"].alias("team_id"),
+    return items.select(*keep, "fixture", i["team"]["id"].alias("team_id"),
                         i["team"]["name"].alias("team_name"), i["team"]["logo"].alias("team_logo"),
                         _json_text(i["statistics"]).alias("statistics"))
 
 
-def staged_lineup_rows(items: DataFrame) -> DataFrame:
+def staged_lineup_rows(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     i = F.col("item")
-    return items.select(i["formation"].alias("formation"),
+    return items.select(*keep, i["formation"].alias("formation"),
                         _json_text(i["startXI"]).alias("start_xi"),
                         _json_text(i["substitutes"]).alias("substitutes"),
                         "fixture",

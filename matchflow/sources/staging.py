@@ -22,12 +22,28 @@ CSV_OPTIONS = {
 }
 
 
-def write_staged_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder, replacing the previous extract at ``path``."""
+def write_staged_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as a CSV folder, replacing the previous extract at ``path``.
+
+    With ``partition_by`` only the partitions that ``df`` holds are replaced.
+    """
     cols = [F.to_json(F.col(f"`{f.name}`"), {"ignoreNullFields": "false"}).alias(f.name)
             if isinstance(f.dataType, (StructType, ArrayType, MapType)) else F.col(f"`{f.name}`")
             for f in df.schema.fields]
-    df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    writer = df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.csv(path)
+
+
+def read_partitioned_csv(spark: SparkSession, path: str, columns: str | None = None) -> DataFrame:
+    """Read a CSV folder written with ``partition_by``; every column is text, those of the partitions too.
+
+    ``columns`` (DDL) names the columns of the files, which may then be none at all.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("enforceSchema", "false")
+    df = (reader.schema(columns) if columns else reader).csv(path)
+    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
 
 
 def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
