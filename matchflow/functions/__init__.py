@@ -7,6 +7,7 @@ from matchflow.functions.values import (
     read_int,
     read_kickoff,
     read_long,
+    read_number,
     read_round,
     read_stat_decimal,
     read_stat_number,
@@ -22,6 +23,7 @@ __all__ = [
     "read_int",
     "read_kickoff",
     "read_long",
+    "read_number",
     "read_round",
     "read_stat_decimal",
     "read_stat_number",

@@ -48,6 +48,12 @@ def read_int(c: Column | str) -> Column:
     return _decimal(c).try_cast("int")
 
 
+def read_number(c: Column | str) -> Column:
+    """Trimmed decimal text ('1.52', '-3') to DOUBLE; else NULL."""
+    t = trim_ws(c)
+    return F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), t.try_cast("double"))
+
+
 def read_kickoff(c: Column | str) -> Column:
     """ISO-8601 local time with offset -> UTC instant (TIMESTAMP); other text -> NULL."""
     t = trim_ws(c)

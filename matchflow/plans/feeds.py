@@ -54,6 +54,20 @@ def match_items(fixture_feed: DataFrame, snapshot: str | None = None) -> DataFra
     return valid.select("request_id", "landed_at", F.explode("response").alias("item"))
 
 
+def current_matches(fixture_feed: DataFrame) -> DataFrame:
+    """The last landed state of every match in valid responses: fixture_id, league_id, season, timestamp, home_id,
+    away_id, goals_home, goals_away and ``played`` (status 'FT' with both goals)."""
+    i = F.col("item")
+    goals = i["goals"]["home"], i["goals"]["away"]
+    states = (fixture_feed.where(valid_response()).select("landed_at", "request_id", F.explode("response").alias("item"))
+              .select(i["fixture"]["id"].alias("fixture_id"), F.struct("landed_at", "request_id").alias("landed"),
+                      i["league"]["id"].alias("league_id"), i["league"]["season"].alias("season"), i["fixture"]["timestamp"].alias("timestamp"),
+                      i["teams"]["home"]["id"].alias("home_id"), i["teams"]["away"]["id"].alias("away_id"),
+                      goals[0].alias("goals_home"), goals[1].alias("goals_away"),
+                      F.coalesce((i["fixture"]["status"]["short"] == "FT") & goals[0].isNotNull() & goals[1].isNotNull(), F.lit(False)).alias("played")))
+    return latest_rows(states, ["fixture_id"], "landed", [c for c in states.columns if c not in ("fixture_id", "landed")])
+
+
 def _listed_ids(items: DataFrame) -> DataFrame:
     return (items.select(F.col("item.fixture.id").alias("fixture_id"))
                  .where(F.col("fixture_id").isNotNull()).distinct())
