@@ -14,9 +14,10 @@ rows of its greatest snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.functions import read_int
 from matchflow.operators.relational import latest_rows
 from matchflow.plans.tables import (
     FIXTURES_SCHEMA,
@@ -61,6 +62,9 @@ class SnapshotTables:
         self.fixtures = batch_table(spark, f"{w}/fixtures", FIXTURES_SCHEMA)
         self.statistics = batch_table(spark, f"{w}/statistics", STATISTICS_SCHEMA + ", team_id STRING")
         self.lineups = batch_table(spark, f"{w}/lineups", LINEUPS_SCHEMA)
+        # which snapshots brought a list for a match and team, as an empty list leaves no other trace
+        self.statistics_seen = batch_table(spark, f"{w}/seen/statistics", "fixture STRING, team_id STRING")
+        self.lineups_seen = batch_table(spark, f"{w}/seen/lineups", "match_id INT, team_id INT")
 
     def current_fixtures(self) -> DataFrame:
         """Per fixture_id, its row from the greatest snapshot (copies collapse)."""
@@ -69,16 +73,17 @@ class SnapshotTables:
         return latest_rows(f, ["fixture_id"], "snapshot_id", cols).select(*f.columns)
 
     def current_statistics(self) -> DataFrame:
-        """Per (fixture, team_id), the statistics rows of its greatest snapshot."""
-        s = self.statistics.read().drop("batch_id")
-        last = s.groupBy("fixture", "team_id").agg(F.max("snapshot_id").alias("snapshot_id"))
-        return s.join(last, ["fixture", "team_id", "snapshot_id"], "left_semi")
+        """Per (fixture, team_id), the statistics rows of its greatest snapshot; none if that brought an empty list."""
+        return _of_last_snapshot(self.statistics, self.statistics_seen, ["fixture", "team_id"])
 
     def current_lineups(self) -> DataFrame:
-        """Per (match_id, team_id), the player rows of its greatest snapshot."""
-        lu = self.lineups.read().drop("batch_id")
-        last = lu.groupBy("match_id", "team_id").agg(F.max("snapshot_id").alias("snapshot_id"))
-        return lu.join(last, ["match_id", "team_id", "snapshot_id"], "left_semi")
+        """Per (match_id, team_id), the player rows of its greatest snapshot; none if that brought empty lists."""
+        return _of_last_snapshot(self.lineups, self.lineups_seen, ["match_id", "team_id"])
+
+
+def _of_last_snapshot(rows: WarehouseTable, seen: WarehouseTable, keys: list[str]) -> DataFrame:
+    last = seen.read().groupBy(*keys).agg(F.max("snapshot_id").alias("snapshot_id"))
+    return rows.read().drop("batch_id").join(last, [*keys, "snapshot_id"], "left_semi")
 
 
 def _tagged_by_snapshot(rule, *keep: str):
@@ -96,16 +101,25 @@ def refresh_staged(spark: SparkSession, staged_dir: str, warehouse: str,
     """
     tables = SnapshotTables(spark, warehouse)
     ck = (checkpoint or f"{tables.warehouse}/_checkpoints").rstrip("/")
+
+    def seen(*keys: Column):
+        return lambda batch: batch.select(*keys, F.col("snapshot").alias("snapshot_id")).distinct()
+
     jobs = (
-        ("staged_fixtures", tables.fixtures, _tagged_by_snapshot(fixtures_rows)),
-        ("staged_statistics", tables.statistics,
-         _tagged_by_snapshot(lambda d, keep: statistics_rows(d, 8, keep=keep), "team_id")),
-        ("staged_lineups", tables.lineups, _tagged_by_snapshot(lineups_rows)),
+        ("staged_fixtures", {tables.fixtures: _tagged_by_snapshot(fixtures_rows)}),
+        ("staged_statistics", {
+            tables.statistics: _tagged_by_snapshot(lambda d, keep: statistics_rows(d, 8, keep=keep), "team_id"),
+            tables.statistics_seen: seen(F.col("fixture"), F.col("team_id"))}),
+        ("staged_lineups", {
+            tables.lineups: _tagged_by_snapshot(lineups_rows),
+            tables.lineups_seen: seen(read_int("fixture").alias("match_id"), read_int("team_id").alias("team_id"))}),
     )
-    for name, table, rule in jobs:
-        def write_batch(batch: DataFrame, batch_id: int, table=table, rule=rule) -> None:
-            table.replace_partitions(rule(batch).withColumn("batch_id", F.lit(batch_id)))
-        table.ensure()
+    for name, rules in jobs:
+        def write_batch(batch: DataFrame, batch_id: int, rules=rules) -> None:
+            for table, rule in rules.items():
+                table.replace_partitions(rule(batch).withColumn("batch_id", F.lit(batch_id)))
+        for table in rules:
+            table.ensure()
         run_available(table_stream(spark, staged_dir, name), write_batch, f"{ck}/{name}")
     return tables
 

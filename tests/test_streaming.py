@@ -69,3 +69,20 @@ def test_late_responses_add_to_their_snapshot(spark, small_dir, scratch):
         pieces = refresh_feeds(spark, landing, warehouse)
     assert _rows(whole.current_fixtures()) == _rows(pieces.current_fixtures())
     assert _rows(whole.listed(whole.lineups.read(), "match_id")) == _rows(pieces.listed(pieces.lineups.read(), "match_id"))
+
+
+def test_a_later_empty_list_replaces_older_details(spark, scratch):
+    """Rows made up for this test."""
+    fixtures = "fixture_id string, fixture_date string, fixture_venue_id string, fixture_venue_name string, fixture_venue_city string, " \
+               "goals_home string, goals_away string, teams_home_id string, teams_home_name string, teams_away_id string, teams_away_name string, snapshot string"
+    spark.createDataFrame([], fixtures).write.parquet(f"{scratch}/staged_fixtures.parquet")
+    spark.createDataFrame([("1", "7", "A", "[{'type': 'x', 'value': 1}]", "w1"), ("1", "7", "A", "[]", "w2"), ("1", "8", "B", "[{'type': 'x', 'value': 2}]", "w1")],
+                          "fixture string, team_id string, team_name string, statistics string, snapshot string").write.parquet(f"{scratch}/staged_statistics.parquet")
+    one = "[{'player': {'id': 5}}]"
+    rows = [("1", "7", one, "[]", "w1"), ("1.0", "7", "[]", None, "w2"), ("1", "8", one, "[]", "w1")]
+    spark.createDataFrame([(*r, *[None] * 6) for r in rows], "fixture string, team_id string, start_xi string, substitutes string, snapshot string, formation string, "
+                          "team_name string, team_logo string, coach_id string, coach_name string, coach_photo string").write.parquet(f"{scratch}/staged_lineups.parquet")
+    tables = refresh_staged(spark, scratch, f"{scratch}/warehouse")
+    assert [r.team_id for r in tables.current_statistics().collect()] == ["8"]
+    assert [r.team_id for r in tables.current_lineups().collect()] == [8]
+    assert tables.statistics.read().count() == tables.lineups.read().count() == 2
