@@ -223,12 +223,16 @@ def similar_documents(documents: DataFrame, rule: Rule) -> DataFrame:
     holders = F.xxhash64(F.bit_xor(F.xxhash64("group")), F.count("*")).alias("holders")
     mixed = (apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), holders)
              .where("low < high").select("shingle", "holders"))
-    apart = saved(apart.join(mixed, "shingle").groupBy("holders", "group", "component").agg(F.min("at").alias("at")).join(about, "group"))
-    left, right = (apart.select("holders", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "component", "about", "at"))) for side in "ab")
+    apart = saved(apart.join(mixed, "shingle").groupBy("holders", "group", "component").agg(F.min("at").alias("at")))
+    met_in = apart.groupBy("group").agg(F.array_sort(F.collect_list(F.struct("at", "holders"))).alias("met")).select("group", F.col("met.holders").alias("met"))
+    apart = saved(apart.join(met_in, "group").join(about, "group"))
+    left, right = (apart.select("holders", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "component", "about", "at", "met"))) for side in "ab")
+    # groups that share many elements are paired once, at the first of them
+    first_common = F.get(F.filter("met_a", lambda h: F.array_contains("met_b", h)), F.lit(0))
     crossing = (left.join(right, (left["holders"] == right["holders"]) & (F.col("group_a") < F.col("group_b"))
                           & (F.col("component_a") != F.col("component_b")) & can_start(rule, "about_a", "about_b")
-                          & may_be_similar(rule, "about_a", "about_b"))
-                .select(F.col("group_a").alias("left"), F.col("group_b").alias("right")).distinct())
+                          & may_be_similar(rule, "about_a", "about_b") & (first_common == left["holders"]))
+                .select(F.col("group_a").alias("left"), F.col("group_b").alias("right")))
     links = links.unionByName(verified(crossing, sets, documents, rule))
 
     parts = connected_components(links).toDF("set_id", "part")
