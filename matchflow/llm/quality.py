@@ -24,6 +24,8 @@ from matchflow.sources.tables import load_table
 TRAIN_ROWS = 6_000
 BITS = 18
 KEEP_AT = 0.5
+#: Bytes of text scored at once; their n-grams take many times as much memory.
+PART_BYTES = 2 << 20
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
@@ -240,7 +242,7 @@ def judge(documents: DataFrame, model: np.ndarray, text: str = "text", keep_at:
         return pa.StructArray.from_arrays([pa.array(v) for v in out.values()], list(out))
 
     kind = "struct<" + ",".join(f"{n}:{'bigint' if t == 'long' else t}" for n, t in fields) + ">"
-    return documents.withColumn("quality", F.arrow_udf(lambda texts: in_small_parts(verdicts, texts), kind)(F.col(text)))
+    return documents.withColumn("quality", F.arrow_udf(lambda texts: in_small_parts(verdicts, texts, PART_BYTES), kind)(F.col(text)))
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

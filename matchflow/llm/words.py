@@ -110,7 +110,7 @@ def small_batches(batches, column: str = "text"):
             yield batch.slice(first, n)
 
 
-def in_small_parts(values_of, texts: pa.Array) -> pa.Array:
-    """``values_of`` applied to ``texts`` a bounded part at a time."""
-    parts = [values_of(texts.slice(first, n)) for first, n in cuts(texts)]
+def in_small_parts(values_of, texts: pa.Array, size: int = 12 << 20) -> pa.Array:
+    """``values_of`` applied to ``texts`` a part of about ``size`` bytes at a time."""
+    parts = [values_of(texts.slice(first, n)) for first, n in cuts(texts, size)]
     return pa.concat_arrays(parts) if parts else values_of(texts)
