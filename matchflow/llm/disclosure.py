@@ -10,6 +10,8 @@ general mark wherever they stand, as the data itself is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 PIECE_CHARACTERS = 1000
 #: Such a piece, up to the end of its last word; pieces follow each other without gaps.
 PIECE = rf"(?s).{{1,{PIECE_CHARACTERS}}}+[^\x20\x09-\x0D]*+"
+#: Matches whose places are counted together.
+BLOCK = 128
+#: Characters of the pieces in which places of a long text are looked up.
+CUT = 1000
 SPAN = "struct<kind:string,start:int,end:int>"
 NEAR_WORDS = 5
 #: Characters on either side that are searched for those words.
@@ -44,21 +50,56 @@ SENT_ROWS = 200_000
 SENT_WORDS = 1_000_000
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """Successive matches of ``pattern`` as an array of (start, end, value), in code points, end exclusive."""
-    between = F.zip_with(
+    """Successive matches of ``pattern`` as an array of (start, end, value), in code points, end exclusive.
+
+    Places are counted within blocks of matches and then moved by the length of all earlier blocks: every step of
+    an aggregation copies what it has gathered, which must stay short.
+    """
+    between = F.filter(F.zip_with(
         F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.lit(None).cast("array<struct<start:int,end:int,value:string>>").alias("found"))
+        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))), lambda x: x["value"].isNotNull())
+
+    def placed(block: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
+
+        def step(state: Column, x: Column) -> Column:
+            begin = state["at"] + x["gap"]
+            end = begin + F.length(x["value"])
+            return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(
+                begin.alias("start"), end.alias("end"), x["value"].alias("value")))).alias("found"))
+
+        return F.aggregate(block, start, step)
+
+    def moved(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.array(F.lit(0)), lambda sums, b: F.concat(sums, F.array(F.element_at(sums, -1) + b["at"])))
+        return F.flatten(F.zip_with(blocks, F.slice(before, F.lit(1), F.size(blocks)), lambda b, offset: F.transform(b["found"], lambda m: F.struct(
+            (m["start"] + offset).alias("start"), (m["end"] + offset).alias("end"), m["value"].alias("value")))))
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
-        end = begin + F.length(x["value"])
-        one = F.array(F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value")))
-        return F.struct(end.alias("at"), F.when(state["found"].isNull(), one).otherwise(F.concat(state["found"], one)).alias("found"))
+    return bound(bound(between, lambda found: F.transform(in_order(found), placed)), moved)
 
-    found = F.aggregate(F.filter(between, lambda x: x["value"].isNotNull()), start, step)["found"]
-    return F.coalesce(found, F.array().cast("array<struct<start:int,end:int,value:string>>"))
+
+def in_order(found: Column) -> Column:
+    """The array ``found`` as blocks of ``BLOCK`` entries."""
+    numbers = F.sequence(F.lit(0), F.floor((F.greatest(F.size(found), F.lit(1)) - 1) / BLOCK).cast("int"))
+    return F.transform(numbers, lambda i: F.slice(found, i * BLOCK + 1, F.lit(BLOCK)))
+
+
+def cut_text(text: Column) -> Column:
+    """``text`` in pieces of ``CUT`` characters, for :func:`stretch`."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{CUT}}}+"), F.lit(0))
+
+
+def stretch(pieces: Column, first: Column, length: Column) -> Column:
+    """``length`` characters (``CUT`` at most) from place ``first`` on, found without walking through the whole text."""
+    at = F.floor(first / CUT).cast("int")
+    two = F.concat(F.coalesce(F.get(pieces, at), F.lit("")), F.coalesce(F.get(pieces, at + 1), F.lit("")))
+    return F.substring(two, (first % CUT + 1).cast("int"), length)
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -103,12 +144,12 @@ def plain_term(word: Column) -> Column:
 
 def near_terms(text: Column, spans: Column) -> Column:
     """Words beside each span: an array of (of, term, start, end), ``of`` the kind of data."""
-    def beside(span: Column) -> Column:
+    def beside(pieces: Column, span: Column) -> Column:
         first = F.greatest(span["start"] - NEAR_CHARACTERS, F.lit(0))
-        left = matches(F.substring(text, first + 1, span["start"] - first), WORD)
+        left = matches(stretch(pieces, first, span["start"] - first), WORD)
         left = F.filter(left, lambda w: (first == 0) | (w["start"] > 0))  # the first may be cut
         left = F.slice(left, F.greatest(F.size(left) - NEAR_WORDS + 1, F.lit(1)), F.lit(NEAR_WORDS))
-        right = F.slice(matches(F.substring(text, span["end"] + 1, F.lit(NEAR_CHARACTERS)), WORD), 1, NEAR_WORDS)
+        right = F.slice(matches(stretch(pieces, span["end"], F.lit(NEAR_CHARACTERS)), WORD), 1, NEAR_WORDS)
 
         def placed(words: Column, offset: Column) -> Column:
             return F.transform(words, lambda w: F.struct(
@@ -117,7 +158,8 @@ def near_terms(text: Column, spans: Column) -> Column:
 
         return F.concat(placed(left, first), placed(right, span["end"]))
 
-    return F.filter(F.flatten(F.transform(spans, beside)), lambda w: w["term"] != "")
+    found = bound(cut_text(text), lambda pieces: F.flatten(F.transform(spans, lambda s: beside(pieces, s))))
+    return F.filter(found, lambda w: w["term"] != "")
 
 
 def described(documents: DataFrame) -> DataFrame:
@@ -204,15 +246,27 @@ def with_terms(found: DataFrame, terms: DataFrame) -> DataFrame:
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in angle brackets; overlapping spans give one mark."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
-    def step(state: Column, s: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        fresh = s["start"] >= state["at"]
-        return F.struct(F.when(fresh, F.concat(state["out"], kept, F.lit("<"), s["kind"], F.lit(">"))).otherwise(state["out"]).alias("out"),
-                        F.greatest(state["at"], s["end"]).alias("at"))
+    def kept(pieces: Column, first: Column, length: Column) -> Column:
+        return F.when(length <= CUT, stretch(pieces, first, length)).otherwise(F.substring(text, first + 1, length))
+
+    def marked(pieces: Column, block: Column, at: Column) -> Column:
+        def step(state: Column, s: Column) -> Column:
+            out = F.concat(state["out"], kept(pieces, state["at"], s["start"] - state["at"]), F.lit("<"), s["kind"], F.lit(">"))
+            return F.struct(F.when(s["start"] >= state["at"], out).otherwise(state["out"]).alias("out"),
+                            F.greatest(state["at"], s["end"]).alias("at"))
+
+        return F.aggregate(block, F.struct(F.lit("").alias("out"), at.alias("at")), step, lambda s: s["out"])
+
+    def whole(pieces: Column, blocks: Column) -> Column:
+        # where the spans of all earlier blocks end
+        ends = F.aggregate(blocks, F.array(F.lit(0)), lambda ends, b: F.concat(ends, F.array(
+            F.greatest(F.element_at(ends, -1), F.array_max(F.transform(b, lambda s: s["end"]))))))
+        return bound(ends, lambda ends: F.concat(
+            F.array_join(F.zip_with(blocks, F.slice(ends, F.lit(1), F.size(blocks)), lambda b, at: marked(pieces, b, at)), ""),
+            F.substring(text, F.element_at(ends, -1) + 1, F.length(text))))
 
-    return F.aggregate(ordered, begin, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return bound(cut_text(text), lambda pieces: bound(in_order(ordered), lambda blocks: whole(pieces, blocks)))
 
 
 def number_of(kind: str) -> Column:
@@ -238,11 +292,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pipeline stage: ``docs`` with personal data and disclosing terms masked and n_chars brought up to date."""
     path = run_dir(spark, "disclosure")
-    described(docs).where(F.size("base") > 0).write.parquet(path)
+    texts = docs.select("doc_id", "text")
+    described(texts).where(F.size("base") > 0).write.parquet(path)
     found = spark.read.parquet(path)
-    rows = docs.withColumns({"text_key": F.xxhash64(F.coalesce("text", F.lit(""))), "base": base_spans(F.col("text"))})
+    rows = docs.select("text", F.struct("*").alias("row"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"),
+                       base_spans(F.col("text")).alias("base"))
     text = F.when(F.size("spans") > 0, masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    clean = with_terms(rows, term_spans(docs, found)).withColumn("text", text)
+    clean = with_terms(rows, term_spans(texts, found)).withColumn("text", text)
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))

@@ -171,7 +171,5 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     path = run_dir(spark, "mixing")
     units_of(docs).write.parquet(path)
     taken = mixed_sizes(spark.read.parquet(path)).where("copies > 0").select("key", "copies").distinct()
-    key, times = "_key", "_copies"
-    return (docs.withColumn(key, row_key(docs))
-            .join(taken.toDF(key, times), key)
-            .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))).select(*docs.columns))
+    rows = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row")).join(taken, "key")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

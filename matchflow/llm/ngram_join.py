@@ -259,7 +259,7 @@ def keep_one(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     first = (found.where("n_shingles > 0").groupBy("part")
              .agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*"))
     chosen, key = first.select(F.struct("doc_id", "text_key").alias("_pick")), F.struct("doc_id", F.xxhash64("text").alias("text_key"))
-    keyed = docs.withColumn("_pick", key)
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    picked = keyed.where(has_words).join(chosen, keyed["_pick"].eqNullSafe(chosen["_pick"]), "left_semi")
-    return picked.dropDuplicates(["_pick"]).drop("_pick").unionByName(docs.where(~has_words))
+    keyed = docs.where(has_words).select(key.alias("_pick"), F.struct("*").alias("row"))
+    picked = keyed.join(chosen, keyed["_pick"].eqNullSafe(chosen["_pick"]), "left_semi")
+    return picked.dropDuplicates(["_pick"]).select("row.*").unionByName(docs.where(~has_words))

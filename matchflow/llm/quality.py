@@ -209,7 +209,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
 
 
 def fitted(sample: DataFrame, fit_rows) -> np.ndarray:
-    """Run ``fit_rows(texts, labels)`` in one task over a bounded ``sample``; the array that it returns."""
+    """Run ``fit_rows(texts, labels)`` in one task over a bounded ``sample``, which may be empty; the array that it returns."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("label", pa.int32())]))
@@ -218,7 +218,8 @@ def fitted(sample: DataFrame, fit_rows) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"model": pa.array([model.astype(np.float32).tobytes()], pa.binary())})
 
     rows = sample.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("label").cast("int"))
-    return np.frombuffer(rows.repartition(1).mapInArrow(train, "model binary").collect()[0][0], np.float32)
+    found = rows.repartition(1).mapInArrow(train, "model binary").collect()  # no task runs on an empty sample
+    return np.frombuffer(found[0][0], np.float32) if found else fit_rows(pa.array([], pa.string()), np.zeros(0)).astype(np.float32)
 
 
 def quality_model(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> np.ndarray:
