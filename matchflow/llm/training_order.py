@@ -1,7 +1,8 @@
 """Token sequences in training order, written as shards of fixed-size records.
 
-Documents are encoded, closed with an end mark and cut into sequences of
-``LENGTH`` tokens, the last one filled up with end marks. Every sequence gets a
+Documents are encoded, closed with an end mark each and laid end to end within
+a task; that stream is cut into sequences of ``LENGTH`` tokens, only the task's
+last one filled up with end marks. Every sequence gets a
 slot of the training order: a keyed Feistel permutation of its number, applied
 again while the result lies outside the range. So the order looks random, needs
 no sort of random numbers, and any slot's place can be computed.
@@ -47,27 +48,54 @@ def feistel(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def placed(ids: pa.Array, begin: np.ndarray, end: np.ndarray, n: int, length: int) -> pa.ListArray:
+    """Which documents lie in each of ``n`` sequences of a stream, given where in the stream they begin and end."""
+    first = np.maximum(begin, 0) // length
+    spans = np.maximum(np.minimum((end - 1) // length, n - 1) - first + 1, 0)
+    doc = np.repeat(np.arange(len(spans)), spans)
+    sequence = first[doc] + np.arange(len(doc)) - np.repeat(np.cumsum(spans) - spans, spans)
+    offset = sequence * length - begin[doc]
+    parts = pa.StructArray.from_arrays([ids.take(pa.array(doc)), pa.array(np.maximum(offset, 0)), pa.array(np.maximum(-offset, 0).astype(np.int32))],
+                                       ["doc_id", "first", "at"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(sequence, np.arange(n + 1)).astype(np.int32)), parts)
+
+
 def sequences(documents: DataFrame, content: str, length: int = LENGTH) -> DataFrame:
-    """Cut every text into token sequences: doc_id, part (its place in the document), n_tokens and tokens (binary)."""
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, part int, n_tokens int, tokens binary"
+    """Cut the texts into token sequences: n_tokens (without filling), tokens (binary) and ``parts``, the documents
+    in the sequence: from token ``first`` of doc_id on, the document stands at place ``at``."""
+    schema = f"n_tokens int, tokens binary, parts array<struct<doc_id:{documents.schema['doc_id'].dataType.simpleString()},first:bigint,at:int>>"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(content)
-        end = len(vocab.pieces) - 1
-        width = np.dtype("<u2" if end < 1 << 16 else "<u4")
+        last = len(vocab.pieces) - 1
+        width = np.dtype("<u2" if last < 1 << 16 else "<u4")
+        # what no sequence holds yet, and the documents there
+        stream, ids, begin, end = np.zeros(0, width), None, np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def rows(n: int) -> pa.RecordBatch:
+            filled = np.full(n * length, last, width)
+            used = stream[:n * length]
+            filled[:len(used)] = used
+            records = pa.Array.from_buffers(pa.binary(length * width.itemsize), n, [None, pa.py_buffer(filled)])
+            return pa.RecordBatch.from_pydict({
+                "n_tokens": np.minimum(len(stream) - np.arange(n) * length, length).astype(np.int32),
+                "tokens": records.cast(pa.binary()), "parts": placed(ids, begin, end, n, length)})
+
         for batch in small_batches(batches):
-            ids = vocab.encode(batch["text"])
-            n = np.diff(ids.offsets.to_numpy()).astype(np.int64)
-            parts = n // length + 1  # there is always room for one end mark
-            first = np.cumsum(parts) - parts
-            out = np.full(int(parts.sum()) * length, end, dtype=width)
-            out[np.arange(n.sum()) + np.repeat(first * length - np.cumsum(n) + n, n)] = ids.flatten().to_numpy()
-            row = np.repeat(np.arange(len(n)), parts)
-            part = np.arange(len(row)) - first[row]
-            records = pa.Array.from_buffers(pa.binary(length * width.itemsize), len(row), [None, pa.py_buffer(out)])
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"].take(pa.array(row)), "part": part.astype(np.int32),
-                "n_tokens": np.minimum(n[row] + 1 - part * length, length).astype(np.int32), "tokens": records.cast(pa.binary())})
+            found = vocab.encode(batch["text"])
+            n = np.diff(found.offsets.to_numpy()).astype(np.int64) + 1  # with the end mark
+            more = np.full(int(n.sum()), last, width)
+            more[np.arange(len(more) - len(n)) + np.repeat(np.arange(len(n)), n - 1)] = found.flatten().to_numpy()
+            ends = np.cumsum(n) + len(stream)
+            ids = batch["doc_id"] if ids is None else pa.concat_arrays([ids, batch["doc_id"]])
+            stream, begin, end = np.concatenate([stream, more]), np.concatenate([begin, ends - n]), np.concatenate([end, ends])
+            full = len(stream) // length
+            if full:
+                yield rows(full)
+                stream, begin, end = stream[full * length:].copy(), begin - full * length, end - full * length
+                ids, begin, end = ids.filter(pa.array(end > 0)), begin[end > 0], end[end > 0]
+        if len(stream):
+            yield rows(1)
 
     return documents.select("doc_id", "text").mapInArrow(cut, schema)
 
@@ -105,18 +133,19 @@ def write_shards(ordered: DataFrame, path: str, rows: int = SHARD_ROWS) -> None:
      .write.partitionBy("shard").text(path))
 
 
-def read_shards(spark: SparkSession, path: str, length: int = LENGTH, rows: int = SHARD_ROWS, width: str = "<u2") -> DataFrame:
-    """Slot and tokens (array of int) of every record under ``path``."""
+def read_shards(spark: SparkSession, path: str, length: int = LENGTH, rows: int = SHARD_ROWS, width: str = "<u2", start: int = 0) -> DataFrame:
+    """Slot and tokens (array of int) of every record under ``path`` from slot ``start`` on; earlier shards are not read."""
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = length * np.dtype(width).itemsize
         for batch in batches:
             for shard, content in zip(batch["shard"].to_pylist(), batch["content"].to_pylist()):
-                raw = np.frombuffer(content, np.uint8).reshape(-1, size + 1)[:, :size]
+                skipped = max(0, start - shard * rows)
+                raw = np.frombuffer(content, np.uint8).reshape(-1, size + 1)[skipped:, :size]
                 tokens = np.ascontiguousarray(raw).view(width).astype(np.int32)
                 flat = pa.FixedSizeListArray.from_arrays(pa.array(tokens.ravel()), length).cast(pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_pydict({"slot": np.arange(len(tokens)) + shard * rows, "tokens": flat})
+                yield pa.RecordBatch.from_pydict({"slot": np.arange(len(tokens)) + shard * rows + skipped, "tokens": flat})
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).where(F.col("shard") >= start // rows)
     return files.select(F.col("shard").cast("long"), "content").mapInArrow(records, "slot long, tokens array<int>")
 
 
@@ -124,8 +153,8 @@ def training_order(spark: SparkSession, data_dir: str, key: int = 2024, tokenize
     """Write all ``documents`` as shards in training order and return the order.
 
     The shards go to ``out`` (default: a new folder under the shared one). One
-    row per sequence: slot, shard, byte_offset, doc_id, part and n_tokens. Null
-    and empty texts give one sequence of end marks.
+    row per sequence: slot, shard, byte_offset, n_tokens and the documents in it
+    (see :func:`sequences`). Null and empty texts give an end mark alone.
     """
     stored, out = run_dir(spark, "sequences"), out or run_dir(spark, "shards")
     documents = load_table(spark, data_dir, "documents")
@@ -134,4 +163,4 @@ def training_order(spark: SparkSession, data_dir: str, key: int = 2024, tokenize
     write_shards(ordered.select("slot", "tokens"), out)
     record = F.octet_length("tokens") + 1
     return ordered.select("slot", shard_of(F.col("slot")).alias("shard"), ((F.col("slot") % SHARD_ROWS) * record).alias("byte_offset"),
-                          "doc_id", "part", "n_tokens")
+                          "n_tokens", "parts")

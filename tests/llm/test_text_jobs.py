@@ -110,10 +110,29 @@ def test_shards_give_back_every_token(spark, small_dir, scratch):
     content = bpe.tokenizer_json()
     texts = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").toPandas().set_index("doc_id").text
     tokenizer = bpe.Vocabulary(content).tokenizer
-    for doc_id, parts in order[order.doc_id < 30].groupby("doc_id"):
-        tokens = np.concatenate([records[s] for s in parts.sort_values("part").slot])
-        expected = tokenizer.encode(texts[doc_id], add_special_tokens=False).ids
-        assert tokens[:len(expected)].tolist() == expected and set(tokens[len(expected):]) == {49407}
+    found = {}
+    for slot, n, parts in zip(order.slot, order.n_tokens, order.parts):
+        ends = [p["at"] for p in parts[1:]] + [n]
+        for part, end in zip(parts, ends):
+            found.setdefault(part["doc_id"], []).append((part["first"], records[slot][part["at"]:end]))
+    assert found.keys() == set(texts.index)
+    for doc_id, parts in found.items():
+        parts.sort(key=lambda p: p[0])
+        assert [p[0] for p in parts] == np.cumsum([0, *(len(p[1]) for p in parts[:-1])]).tolist()
+        assert np.concatenate([p[1] for p in parts]).tolist() == [*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 49407]
+
+
+def test_sequences_are_packed_and_read_from_any_slot(spark, scratch):
+    content, length = bpe.tokenizer_json(), 4
+    rows = frame(spark, [(i, t) for i, t in enumerate(ODD)], "doc_id int, text string").coalesce(1)
+    packed = training_order.sequences(rows, content, length)
+    assert [r.n_tokens for r in packed.collect()][:-1] == [length] * (packed.count() - 1)  # only the last one is filled up
+    packed.select("tokens").write.parquet(f"{scratch}/stored")
+    training_order.write_shards(training_order.slots(spark.read.parquet(f"{scratch}/stored"), 3), f"{scratch}/shards", rows=100)
+    everything = sorted(map(tuple, training_order.read_shards(spark, f"{scratch}/shards", length, 100).collect()))
+    for start in (0, 1, 99, 100, 250, len(everything)):
+        resumed = training_order.read_shards(spark, f"{scratch}/shards", length, 100, start=start)
+        assert sorted(map(tuple, resumed.collect())) == everything[start:]
 
 
 def test_base_counts_of_quality_rules():
