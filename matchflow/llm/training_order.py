@@ -29,6 +29,8 @@ from matchflow.sources.tables import load_table, run_dir
 LENGTH = 512
 SHARD_ROWS = 16_384
 ROUNDS = 4
+#: How hard the stored sequences are compressed; the default level, 3, leaves them larger.
+ZSTD_LEVEL = 9
 
 
 def feistel(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -128,9 +130,9 @@ def write_shards(ordered: DataFrame, path: str, rows: int = SHARD_ROWS) -> None:
 
     A task that is repeated writes its shards anew; readers see finished files only.
     """
-    shards = ordered.select(shard_of(F.col("slot"), rows).alias("shard"), "slot", F.col("tokens").cast("string").alias("value"))
-    (shards.repartitionByRange(F.col("shard")).sortWithinPartitions("shard", "slot").select("shard", "value")
-     .write.partitionBy("shard").text(path))
+    shard = shard_of(F.col("slot"), rows)
+    dealt = ordered.select("slot", F.col("tokens").cast("string").alias("value")).repartitionByRange(shard).withColumn("shard", shard)
+    dealt.sortWithinPartitions("shard", "slot").select("shard", "value").write.partitionBy("shard").text(path)
 
 
 def read_shards(spark: SparkSession, path: str, length: int = LENGTH, rows: int = SHARD_ROWS, width: str = "<u2", start: int = 0) -> DataFrame:
@@ -158,7 +160,8 @@ def training_order(spark: SparkSession, data_dir: str, key: int = 2024, tokenize
     """
     stored, out = run_dir(spark, "sequences"), out or run_dir(spark, "shards")
     documents = load_table(spark, data_dir, "documents")
-    sequences(documents, tokenizer_json(tokenizer)).write.option("compression", "zstd").parquet(stored)
+    (sequences(documents, tokenizer_json(tokenizer)).write.option("compression", "zstd")
+     .option("parquet.compression.codec.zstd.level", ZSTD_LEVEL).parquet(stored))
     ordered = slots(spark.read.parquet(stored), key)
     write_shards(ordered.select("slot", "tokens"), out)
     record = F.octet_length("tokens") + 1
