@@ -50,7 +50,7 @@ def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, WordTable, n
         languages = pc.fill_null(as_array(batch["lang"]).cast(pa.string()), NO_LANGUAGE)
         for language in pc.unique(languages).to_pylist():
             texts = pc.fill_null(as_array(batch["text"]).cast(pa.string()).filter(pc.equal(languages, language)), "")
-            own = np.uint64(xxhash.xxh3_64_intdigest(language))
+            own = np.uint64(xxhash.xxh3_64_intdigest(language, seed=1))  # unlike the hash of an equal word
             for first, n in cuts(texts, BYTES):
                 table = word_table(pc.replace_substring_regex(texts.slice(first, n), BREAKS, " . "), lower=True)
                 symbols = mix(hash_words(table.words) ^ own).view(np.int64)

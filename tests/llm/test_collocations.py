@@ -53,6 +53,12 @@ def test_equals_plain_counting(spark, monkeypatch, arcs):
     assert sorted(map(tuple, found.collect())) == expected(rows, 4, 40)
 
 
+def test_words_spelled_like_a_language(spark):
+    rows = [("nous de en es la de es", "fr"), ("es de en und la fr es", "de"), ("de en es la und de fr", "es"), ("und en de la fr es", None)] * 5
+    found = col.collocations(spark.createDataFrame(rows, "text string, lang string"), 4, 40)
+    assert sorted(map(tuple, found.collect())) == expected(rows, 4, 40)
+
+
 def test_no_texts(spark):
     assert col.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
 
