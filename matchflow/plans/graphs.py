@@ -8,12 +8,14 @@ executor recomputes at most a few iterations.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.operators.components import connected_components
 from matchflow.plans.common import current_lineups, played_matches, player_id
-from matchflow.sources.tables import ensure_checkpoint_dir, load_table
+from matchflow.sources.tables import ensure_checkpoint_dir, load_table, run_dir
 
 
 def _lineups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,40 +77,57 @@ def player_pair_appearances(spark: SparkSession, data_dir: str, min_matches: int
 
 # --------------------------------------------------------------------------- similar lineups
 
+def _signatures(ids: F.Column, t: float) -> F.Column:
+    """Hashes of parts of a set, of which any two sets with Jaccard similarity >= ``t`` share one.
+
+    Such sets of a and b members differ in (1 - t) / (1 + t) * (a + b) members at most. Players are dealt into more
+    parts than that, so some parts agree whole. A set signs for every such difference to a set of a fitting size,
+    rounded up to a power of two: with combinations of parts for small ones, with single parts beyond.
+    """
+    n = F.size(ids)
+
+    def power(other: F.Column) -> F.Column:
+        apart = F.floor((1 - t) / (1 + t) * (n + other) + 1e-9)
+        return F.greatest(F.length(F.bin(F.greatest(apart, F.lit(1)) - 1)), F.lit(1))
+
+    def signed(e: F.Column) -> F.Column:
+        def part(i: F.Column, parts: F.Column) -> F.Column:
+            return F.xxhash64(e, i, F.filter(ids, lambda p: F.pmod(F.xxhash64(p), parts) == i))
+
+        def agreeing(parts: int, together: int) -> F.Column:
+            hashes = F.array(*(part(F.lit(i), F.lit(parts)) for i in range(parts)))
+            # as a lambda's variable, the parts are hashed once and not for every combination
+            return F.flatten(F.transform(F.array(hashes), lambda h: F.array(*(
+                F.xxhash64(F.lit(str(c)), *(h[i] for i in c)) for c in combinations(range(parts), together)))))
+
+        parts = F.pow(F.lit(2), e).cast("int") + 1
+        single = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: part(i, parts))
+        return F.when(e == 1, agreeing(6, 4)).when(e == 2, agreeing(7, 3)).otherwise(single)
+
+    least, most = F.ceil(t * n - 1e-9), F.floor(n / t + 1e-9)
+    return F.flatten(F.transform(F.sequence(power(least), power(most)), signed))
+
+
 def similar_lineups(spark: SparkSession, data_dir: str, t: float = 0.8, min_size: int = 8) -> DataFrame:
     """Pairs of a team's lineups whose starting sets have Jaccard similarity >= ``t``.
 
-    Exact set-similarity join by prefix filtering: with players ordered
-    rarest first, two sets of similarity >= t must share one of the first
-    ``|A| - ceil(t|A|) + 1`` players of each, so only lineups sharing such a
-    prefix player are compared, and every candidate is verified exactly.
-    Nothing is capped, so every true pair is found.
+    Only lineups that share a signature are compared, and every such pair is
+    verified exactly. Similar sets always share one, so every true pair is
+    found; sets that merely have a few players in common hardly ever do.
     """
-    sets = _starting_sets(spark, data_dir).where(F.size("ids") >= min_size)
-    members = sets.select("team_id", "fixture_id", F.explode("ids").alias("pid"))
-    freq = members.groupBy("team_id", "pid").agg(F.count("*").alias("f"))
-    ranked = (members.join(freq, ["team_id", "pid"])
-                     .groupBy("team_id", "fixture_id")
-                     .agg(F.array_sort(F.collect_list(F.struct("f", "pid"))).alias("ordered")))
-    n = F.size("ordered")
-    prefix_len = n - F.ceil(F.lit(t) * n).cast("int") + 1
-    tokens = ranked.select("team_id", "fixture_id", F.explode(
-        F.slice(F.col("ordered"), 1, prefix_len)).alias("tok")).select(
-        "team_id", "fixture_id", F.col("tok.pid").alias("pid"))
-    a, b = tokens.alias("a"), tokens.alias("b")
-    cand = (a.join(b, (F.col("a.team_id") == F.col("b.team_id")) & (F.col("a.pid") == F.col("b.pid"))
-                   & (F.col("a.fixture_id") < F.col("b.fixture_id")))
-             .select(F.col("a.team_id").alias("team_id"), F.col("a.fixture_id").alias("fixture_a"),
-                     F.col("b.fixture_id").alias("fixture_b"))
-             .distinct())
+    path = run_dir(spark, "starting-sets")
+    _starting_sets(spark, data_dir).write.parquet(path)
+    sets = spark.read.parquet(path).where(F.size("ids") >= min_size)
+    signed = sets.select("team_id", "fixture_id", F.explode(_signatures(F.col("ids"), t)).alias("signature"))
+    a, b = signed.withColumnRenamed("fixture_id", "fixture_a"), signed.withColumnRenamed("fixture_id", "fixture_b")
+    candidates = (a.join(b, ["team_id", "signature"]).where("fixture_a < fixture_b")
+                  .select("team_id", "fixture_a", "fixture_b").distinct())
     sa = sets.select("team_id", F.col("fixture_id").alias("fixture_a"), F.col("ids").alias("ia"))
     sb = sets.select("team_id", F.col("fixture_id").alias("fixture_b"), F.col("ids").alias("ib"))
-    j = cand.join(sa, ["team_id", "fixture_a"]).join(sb, ["team_id", "fixture_b"])
-    inter = F.size(F.array_intersect("ia", "ib"))
-    union = F.size(F.array_union("ia", "ib"))
-    sim = inter / union
-    return (j.select("team_id", "fixture_a", "fixture_b", sim.alias("similarity"))
-             .where(F.col("similarity") >= t))
+    similarity = F.size(F.array_intersect("ia", "ib")) / F.size(F.array_union("ia", "ib"))
+    return (candidates.join(sa, ["team_id", "fixture_a"]).join(sb, ["team_id", "fixture_b"])
+            .select("team_id", "fixture_a", "fixture_b", similarity.alias("similarity"))
+            .where(F.col("similarity") >= t))
 
 
 # --------------------------------------------------------------------------- pagerank

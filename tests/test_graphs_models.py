@@ -5,6 +5,7 @@ from __future__ import annotations
 import ast
 import itertools
 import math
+import random
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -105,3 +106,21 @@ def test_goals_model_beats_training_mean(spark, mid_dir):
     rmse = math.sqrt(sum((r.predicted_goals - r.goals) ** 2 for r in g) / len(g))
     base = math.sqrt(sum((mean - r.goals) ** 2 for r in g) / len(g))
     assert rmse <= 0.9 * base and min(r.predicted_goals for r in g) >= 0
+
+
+def test_similar_sets_share_a_signature_and_others_hardly_ever(spark):
+    rng = random.Random(3)
+    squads = [sorted(rng.sample(range(50), 11)) for _ in range(400)]
+    for ids in squads[:60]:
+        changed = rng.sample(ids, len(ids) - rng.randrange(3)) + rng.sample(range(50, 60), rng.randrange(3))
+        squads.append(sorted(changed))
+    for size in (15, 30, 60):
+        squads += [list(range(size)), list(range(size + size // 5))]
+    frame = spark.createDataFrame(list(enumerate(squads)), "n int, ids array<int>")
+    signed = [set(r.s) for r in frame.select("n", graphs._signatures(F.col("ids"), 0.8).alias("s")).orderBy("n").collect()]
+    pairs = [(a, b) for a in range(len(squads)) for b in range(a)]
+    sets = [set(ids) for ids in squads]
+    alike = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    compared = {(a, b) for a, b in pairs if signed[a] & signed[b]}
+    assert len(alike) > 30 and alike <= compared
+    assert len(compared) < len(pairs) / 100
