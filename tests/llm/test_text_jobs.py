@@ -326,3 +326,11 @@ def test_urls_without_a_rule_are_judged_by_their_form(spark):
     # where blocked URLs are written like all others, none is blocked for its host
     alike = [url(*rule.split("/")[:2], False) for rule in rules for _ in range(60)]
     assert verdicts(alike + plain) == ["allow"] * 40
+
+
+def test_url_suffix_statistics_leave_out_the_own_rule(spark):
+    columns = "page_id long, url string, host string, path string, rule string, blocked double"
+    rows = [(1, "a.x.net", "net/", 1.0), (2, "b.x.net", "net/", 1.0), (3, "x.net", "x.net/en/", 0.0), (4, "c.x.net", None, None), (5, "y.org", None, None)]
+    found = url_filter.lexical(frame(spark, [(i, f"http://{host}/en/", host, "/en/", rule, blocked) for i, host, rule, blocked in rows], columns))
+    rates = {r.page_id: (r.suffix_rate, r.domain_rate) for r in url_filter.described(found, found.where("rule is not null")).collect()}
+    assert rates == {1: (1 / 3, 1 / 3), 2: (1 / 3, 1 / 3), 3: (3 / 4, 3 / 4), 4: (3 / 5, 3 / 5), 5: (1 / 2, 1 / 2)}
