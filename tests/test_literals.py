@@ -59,3 +59,11 @@ def test_kickoff_reading(spark):
     got = [r.k for r in df.select(read_kickoff("d").alias("k")).collect()]
     assert str(got[0]) == "2024-08-16 19:00:00" and got[1] is None and got[2] is None
     assert df.select(F.count(read_kickoff("d"))).first()[0] == 1
+
+
+def test_keywords_count_only_outside_strings(spark):
+    texts = ["[{'type': 'None', 'value': None}]", "[{'type': \"it's: None, True\", 'value': True}]", "[{'type': 'a \"b\" c', 'value': False}]",
+             "[{'type': 'a', 'value': {'b': None}}]", "[{'type': 'a', 'value': None}, 'x]", "[{\"type\": \"a\", \"value\": null}]"]
+    rows = spark.createDataFrame([(t,) for t in texts], "c string").select(decode_literal("c", "array<struct<type:string,value:string>>").alias("d")).collect()
+    assert [r.d and [tuple(e) for e in r.d] for r in rows] == [
+        [("None", None)], [("it's: None, True", "true")], [('a "b" c', "false")], [("a", '{"b":null}')], None, [("a", None)]]
