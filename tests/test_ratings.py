@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from matchflow.operators import ridge
 from matchflow.operators.ridge import solve_ridge
 from matchflow.plans.ratings import player_plus_minus, starts_of
 from matchflow.sources.tables import load_table
@@ -33,6 +34,19 @@ def test_equals_the_direct_solution(spark, penalty):
     assert abs(intercept - base) < 1e-4
 
 
+def test_keys_of_very_different_sizes_take_few_steps(spark, monkeypatch):
+    folders, stored = [], ridge._stored
+    monkeypatch.setattr(ridge, "_stored", lambda df, folder: folders.append(folder) or stored(df, folder))
+    rng = np.random.default_rng(5)
+    rows = [({int(k): float(rng.normal() * 3 ** (k % 8)) for k in rng.integers(0, 40, 3)}, float(rng.normal())) for _ in range(300)]
+    entries = spark.createDataFrame([(i, k, v) for i, (es, _) in enumerate(rows) for k, v in es.items()], "row long, key int, value double")
+    targets = spark.createDataFrame([(i, t, i % 7) for i, (_, t) in enumerate(rows)], "row long, target double, part int")
+    found, _ = solve_ridge(spark, entries, targets, 1.0, 1e-5)
+    exact, _ = direct(rows, 1.0)
+    assert max(abs(r.coefficient - exact[r.key]) for r in found.collect()) < 1e-5
+    assert sum("/step-" in f for f in folders) < 40
+
+
 def test_no_data(spark):
     found, intercept = solve_ridge(spark, spark.createDataFrame([], "row long, key int, value double"),
                                    spark.createDataFrame([], "row long, target double"), 1.0, 1e-6)
