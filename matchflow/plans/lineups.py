@@ -210,7 +210,10 @@ def _timed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's most recent name, number, position and team."""
-    ls = _timed_listings(spark, data_dir)
+    # lineups are dealt anew in pieces of bounded size, because each task sorts all players listed in its piece
+    ls = (listings(_lineups(spark, data_dir)).where(F.col("player_id").isNotNull()).hint("rebalance")
+          .join(fixture_kickoffs(_fixtures(spark, data_dir)), "fixture_id")
+          .where(F.col("kickoff").isNotNull()))
     latest = F.struct("kickoff", "fixture_id",
                       (F.col("role") == "starter").alias("starter"),
                       (-F.col("list_pos")).alias("earlier"))
