@@ -202,12 +202,6 @@ def player_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("season").alias("last_season"))
 
 
-def _timed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    ls = listings(_lineups(spark, data_dir)).where(F.col("player_id").isNotNull())
-    return (ls.join(fixture_kickoffs(_fixtures(spark, data_dir)), "fixture_id")
-              .where(F.col("kickoff").isNotNull()))
-
-
 def player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's most recent name, number, position and team."""
     # lineups are dealt anew in pieces of bounded size, because each task sorts all players listed in its piece
@@ -227,8 +221,15 @@ def player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's spells at teams: maximal runs of consecutive listings for one team."""
-    ls = (_timed_listings(spark, data_dir)
-          .select("player_id", "fixture_id", "team_id", "kickoff").distinct())
+    cur = current_lineups(_lineups(spark, data_dir))
+    listed = F.concat(*(F.coalesce(F.transform(c, player_id), F.array().cast("array<int>")) for c in ("starters", "bench")))
+    # players listed twice in a lineup are made one here, so that listings need no distinct
+    ids = F.array_distinct(F.filter(listed, lambda i: i.isNotNull()))
+    ls = (cur.select("fixture_id", F.col("team_id_key").alias("team_id"), ids.alias("ids"))
+          .join(fixture_kickoffs(_fixtures(spark, data_dir)), "fixture_id")
+          .where(F.col("kickoff").isNotNull())
+          .select(F.explode_outer("ids").alias("player_id"), "fixture_id", "team_id", "kickoff")
+          .where(F.col("player_id").isNotNull()))
     w = Window.partitionBy("player_id").orderBy("kickoff", "fixture_id", "team_id")
     moved = F.coalesce(F.lag("team_id").over(w) != F.col("team_id"), F.lit(True))
     spells = ls.withColumn("spell_no", F.sum(moved.cast("int")).over(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from matchflow.plans.lineups import player_dimension
+from matchflow.plans.lineups import player_dimension, player_team_history
 from matchflow.plans.models import team_style_clusters
 
 
@@ -26,6 +26,15 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_spells_count_a_lineup_once(spark, scratch):
+    _season(spark, scratch)
+    spells = player_team_history(spark, scratch)
+    first, second, third = (datetime(2024, m, 1, 12) for m in (1, 2, 3))
+    assert sorted(map(tuple, spells.select("player_id", "spell_no", "team_id", "spell_start", "spell_end", "matches").collect())) == [
+        (1, 1, 7, first, second, 2), (1, 2, 8, third, third, 1), (2, 1, 7, first, first, 1), (3, 1, 8, first, first, 1)]
+    assert _plan(spells).count("Aggregate [player_id") == 1  # listings are not collected to find repeated ones
+
+
 def test_latest_details_are_found_in_pieces_of_bounded_size(spark, scratch):
     _season(spark, scratch)
     players = player_dimension(spark, scratch)
