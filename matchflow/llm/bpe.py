@@ -33,6 +33,8 @@ from matchflow.sources.tables import load_table
 #: Words of only these characters are their own canonical form, so that they need no normaliser.
 PLAIN = r"^[\x21-\x7eÀ-ſ]*\z"
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Bytes of text that are encoded at a time; their words and tokens take many times as much memory.
+PART_BYTES = 4 << 20
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -116,7 +118,7 @@ def encode(text: Column, content: str) -> Column:
     """Token ids (array of int) of a text column; a null or empty text has none."""
 
     def ids(texts: pa.Array) -> pa.Array:
-        return in_small_parts(vocabulary(content).encode, texts)
+        return in_small_parts(vocabulary(content).encode, texts, PART_BYTES)
 
     return F.arrow_udf(ids, "array<int>")(text)
 
