@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -334,3 +335,15 @@ def test_url_suffix_statistics_leave_out_the_own_rule(spark):
     found = url_filter.lexical(frame(spark, [(i, f"http://{host}/en/", host, "/en/", rule, blocked) for i, host, rule, blocked in rows], columns))
     rates = {r.page_id: (r.suffix_rate, r.domain_rate) for r in url_filter.described(found, found.where("rule is not null")).collect()}
     assert rates == {1: (1 / 3, 1 / 3), 2: (1 / 3, 1 / 3), 3: (3 / 4, 3 / 4), 4: (3 / 5, 3 / 5), 5: (1 / 2, 1 / 2)}
+
+
+def test_memory_of_fitting_the_quality_model_follows_its_rows(monkeypatch):
+    """The n-grams of all words are never held at once."""
+    monkeypatch.setattr(quality, "PART_BYTES", 1 << 17)
+    rng = random.Random(4)
+    texts = pa.array([" ".join("".join(rng.choices("abcdefghij", k=8)) for _ in range(500)) for _ in range(300)])
+    tracemalloc.start()
+    quality.fit(texts, np.arange(300) % 2.0, epochs=1, batch=20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * texts.nbytes
