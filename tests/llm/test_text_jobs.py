@@ -347,3 +347,24 @@ def test_memory_of_fitting_the_quality_model_follows_its_rows(monkeypatch):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 30 * texts.nbytes
+
+
+def test_copies_of_one_text_are_joined_through_the_original(spark, monkeypatch):
+    """Few pairs of a family remain once its texts are linked to the one with the fewest edits. Texts made up for this test."""
+    rng = random.Random(11)
+    texts = [" ".join(f"w{i}" for i in range(600))]
+    for i in range(120):
+        edited = texts[0].split()
+        for at in rng.sample(range(600), 10 if i % 4 else 6):
+            edited[at] = f"edit{i}x{at}"
+        texts.append(" ".join(edited))
+    pairs, verified = [], ngram_join.verified
+
+    def counting(found, *rest):
+        pairs.append(found.count())
+        return verified(found, *rest)
+
+    monkeypatch.setattr(ngram_join, "verified", counting)
+    found = ngram_join.similar_documents(frame(spark, list(enumerate(texts)), "doc_id long, text string"), ngram_join.Rule(4, 85))
+    assert {r.component_id for r in found.collect()} == {0}
+    assert pairs[1] < 30
