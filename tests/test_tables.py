@@ -44,6 +44,20 @@ def test_statistics_default_and_compat(spark):
     assert len(compat) == 2 and {r.team_name for r in compat} == {"Alton"}
 
 
+def test_compat_looks_up_entries_of_readable_lists_only(spark):
+    # Made-up cells: whole lists with odd entries first, then texts that are no list or not readable to their end.
+    cells = ["[{'type': 'A', 'value': 1.50}, null, 7, ['B'], {'value': 2}, {'type': null}, {'type': 'C', 'type': 'D'}] tail",
+             "[null, {'type': 'E', 'value': {'a': [1]}}]", "[]", "", " ", None, "{'type': 'F'}", "'G'",
+             "[{'type': 'H', 'value': 1}, {'type': 'I', 'value': None}]", "[{'type': 'J', 'value': 1}",
+             "[{'type': \"K's\", 'value': 1}]"]
+    df = spark.createDataFrame([(c, str(i), "1", None, "s") for i, c in enumerate(cells)] * 2, STAT_COLS)
+    rows = statistics_rows_compat(df)
+    assert sorted(tuple(r) for r in rows.collect()) == sorted(2 * [
+        ("0", None, "A", "1.5"), ("0", None, "C", None), ("1", None, "E", '{"a":[1]}')])
+    generate, below = rows._jdf.queryExecution().optimizedPlan().toString().split("Generate ")[1].split("\n", 1)
+    assert "replace(" not in generate and "lengthOfJsonArray" in below
+
+
 def test_statistics_limit_and_null_types(spark):
     def lst(n, first_null=False):
         items = [f"{{'type': {'None' if (first_null and i == 0) else repr('T' + str(i))}, 'value': {i}}}"
